@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 # CSV dialect of the exports: a header line in every file, fields quoted with
 # '"' and inner quotes doubled, outer spaces kept, NULL as an empty unquoted
-# field.
+# field and an empty string as "".
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -23,6 +23,10 @@ CSV_OPTIONS = {
     "nanValue": "NaN",
 }
 
+# Reading the same dialect: the parser puts nullValue in place of an empty
+# unquoted field, so a marker no text holds keeps NULL apart from "".
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
+
 # Timestamps keep all six fraction digits in text outputs.
 TIMESTAMP_TEXT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -39,7 +43,7 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType,
     Set ``multiline`` only for exports whose text holds line breaks: it makes
     each file a single task.
     """
-    reader = spark.read.schema(schema).options(**CSV_OPTIONS).option("enforceSchema", "true")
+    reader = spark.read.schema(schema).options(**CSV_READ_OPTIONS).option("enforceSchema", "true")
     if multiline:
         reader = reader.option("multiLine", "true")
     return reader.csv(path)

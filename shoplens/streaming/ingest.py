@@ -24,7 +24,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -68,12 +68,14 @@ def _table_schema(spec: LiveSpec) -> T.StructType:
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as exc:  # a table no batch has written yet
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+    return spark.read.schema(schema).parquet(path)
+
+
+def ensure_store(spark: SparkSession, store: LiveStore, spec: LiveSpec) -> None:
+    """Create the feed's live, reject and count tables as empty folders if they are absent."""
+    for path, schema in ((store.table(spec), _table_schema(spec)), (store.rejects(spec), REJECT_SCHEMA),
+                         (store.counts(spec), COUNT_SCHEMA)):
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
 
 
 def read_live_table(spark: SparkSession, store: LiveStore, spec: LiveSpec) -> DataFrame:
@@ -95,24 +97,29 @@ def _replace_partition(df: DataFrame, path: str) -> None:
 
 
 def insert_batch(batch: DataFrame, spec: LiveSpec, store: LiveStore, batch_tag: str,
-                 ingested_at: dt.datetime, broadcast_limit: int = 2_000_000) -> dict[str, int]:
-    """Store one micro-batch of a topic; returns its accepted, inserted and rejected counts."""
+                 ingested_at: dt.datetime, broadcast_limit: int = 2_000_000,
+                 ensure: bool = True) -> dict[str, int]:
+    """Store one micro-batch of a topic; returns its accepted, inserted and rejected counts.
+
+    Counts are observed metrics of the two writes, so they cost no extra pass.
+    """
     spark = batch.sparkSession
+    if ensure:
+        ensure_store(spark, store, spec)
     checked = validate(batch.filter(F.col("topic") == spec.topic), spec).persist()
     try:
-        tally = {bool(r["valid"]): r["n"] for r in
-                 checked.groupBy(F.col("reason").isNull().alias("valid")).count()
-                 .withColumnRenamed("count", "n").collect()}
-        accepted, rejected = tally.get(True, 0), tally.get(False, 0)
-
+        tally = Observation(f"tally_{spec.feed}")
+        valid = F.col("reason").isNull()
         _replace_partition(
-            checked.filter(F.col("reason").isNotNull())
+            checked.observe(tally, F.count_if(valid).alias("accepted"), F.count_if(~valid).alias("rejected"))
+            .filter(~valid)
             .select("topic", "partition", "offset", "value", "reason")
             .withColumn(BATCH_COLUMN, F.lit(batch_tag)),
             store.rejects(spec))
+        accepted, rejected = tally.get["accepted"], tally.get["rejected"]
 
         payload = [f.name for f in spec.fields]
-        earliest = (checked.filter(F.col("reason").isNull())
+        earliest = (checked.filter(valid)
                     .groupBy(spec.key)
                     .agg(F.min(F.struct("broker_timestamp", "partition", "offset", *payload)).alias("r"))
                     .select(*[F.col(f"r.{c}").alias(c) for c in payload]))
@@ -123,12 +130,13 @@ def insert_batch(batch: DataFrame, spec: LiveSpec, store: LiveStore, batch_tag:
                   .filter(F.col(BATCH_COLUMN) != batch_tag)
                   .select(spec.key)
                   .join(batch_keys, spec.key, "left_semi"))
+        written = Observation(f"inserted_{spec.feed}")
         new_rows = (earliest.join(stored, spec.key, "left_anti")
                     .withColumn("ingested_at", F.lit(ingested_at).cast("timestamp_ntz"))
-                    .withColumn(BATCH_COLUMN, F.lit(batch_tag)))
+                    .withColumn(BATCH_COLUMN, F.lit(batch_tag))
+                    .observe(written, F.count(F.lit(1)).alias("rows")))
         _replace_partition(new_rows, store.table(spec))
-        inserted = (spark.read.schema(_table_schema(spec)).parquet(store.table(spec))
-                    .filter(F.col(BATCH_COLUMN) == batch_tag).count()) if accepted else 0
+        inserted = written.get["rows"]
 
         counts = {"accepted": accepted, "inserted": inserted, "rejected": rejected}
         _replace_partition(
@@ -142,14 +150,9 @@ def insert_batch(batch: DataFrame, spec: LiveSpec, store: LiveStore, batch_tag:
 def writer_id(spark: SparkSession, checkpoint: str) -> str:
     """Identity of a checkpoint, kept inside it, so batch ids of a new checkpoint never clash."""
     path = f"{checkpoint}/writer_id"
-    try:
-        return spark.read.text(path).first()["value"]
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
-            raise
-    ident = uuid.uuid4().hex[:16]
-    spark.createDataFrame([(ident,)], "value string").coalesce(1).write.text(path)
-    return ident
+    fresh = uuid.uuid4().hex[:16]
+    spark.createDataFrame([(fresh,)], "value string").coalesce(1).write.mode("ignore").text(path)
+    return spark.read.text(path).first()["value"]
 
 
 def start_ingest(stream: DataFrame, spec: LiveSpec, store: LiveStore, checkpoint: str,
@@ -164,11 +167,12 @@ def start_ingest(stream: DataFrame, spec: LiveSpec, store: LiveStore, checkpoint
     each micro-batch (wall-clock time by default).
     """
     spark = stream.sparkSession
+    ensure_store(spark, store, spec)
     ident = writer_id(spark, checkpoint)
     now = clock or dt.datetime.now
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        insert_batch(batch, spec, store, f"{ident}-{batch_id:012d}", now())
+        insert_batch(batch, spec, store, f"{ident}-{batch_id:012d}", now(), ensure=False)
 
     return (stream.filter(F.col("topic") == spec.topic)
             .writeStream.queryName(f"ingest_{spec.feed}_{ident}")
