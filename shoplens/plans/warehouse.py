@@ -74,7 +74,9 @@ def load_summaries(spark: SparkSession, wh: Warehouse, summaries: dict[str, Data
             broken = violations(df, table).count()
             if broken == 0:
                 replace_table(spark, wh, df, table)
-            table_rows = spark.table(f"{wh.database}.{table.name}").count()
+                table_rows = source_rows
+            else:
+                table_rows = spark.table(f"{wh.database}.{table.name}").count()
         finally:
             df.unpersist()
         rows.append((table.name, source_rows, broken, broken == 0, table_rows))

@@ -2,8 +2,8 @@
 
 Jobs write to the shared folder the cluster names in ``spark.checkpoint.dir``
 (every executor can reach it, so a lost executor never takes written data with
-it). A session without that setting, such as a local test session, gets a
-fresh temporary folder once.
+it). A local-mode session without that setting, such as a test session,
+gets a fresh temporary folder once; a cluster session must name one.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
     key = id(sc)
     if key not in _fallback:
         _fallback[key] = tempfile.mkdtemp(prefix="shoplens-")

@@ -172,3 +172,30 @@ def test_landing_keeps_every_message_once(spark, sf001):
     raw = spark.read.parquet(f"{sf001}/topic_messages.parquet")
     assert landed.count() == raw.count()
     assert landed.select("topic", "partition", "offset").distinct().count() == raw.count()
+
+
+def test_published_messages_decode_back_and_pass_checks(spark, sf001):
+    published = queries.publish_messages(spark, sf001)
+    clean = queries.clean_transactions(spark, sf001)
+    assert published.count() == clean.count()
+    assert published.filter(F.col("topic") != "live-transactions").count() == 0
+    msgs = (published.withColumn("partition", F.lit(0)).withColumn("offset", F.monotonically_increasing_id())
+            .withColumn("timestamp", F.lit(dt.datetime(2027, 1, 1)).cast("timestamp_ntz"))
+            .withColumn("value", F.col("value").cast("binary")))
+    from shoplens.streaming.codec import validate
+
+    checked = validate(msgs.select(*[f.name for f in TOPIC_MESSAGES.fields]), LIVE["transactions"])
+    iso = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+    limits = {"transaction_id": 50, "customer_id": 20, "product_id": 20, "category": 50,
+              "payment_method": 50, "status": 20}
+    fits = [F.coalesce(F.length(c) <= n, F.lit(True)) for c, n in limits.items()]
+    well_formed = clean.filter(F.col("order_date").rlike(iso)
+                               & F.col("order_date").try_cast("timestamp_ntz").isNotNull())
+    for ok in fits:
+        well_formed = well_formed.filter(ok)
+    assert checked.filter(F.col("reason").isNull()).count() == well_formed.count()
+    decoded = checked.filter(F.col("reason").isNull()).select(
+        "transaction_id", "customer_id", "quantity", "unit_price", "total_amount", "status")
+    original = well_formed.select("transaction_id", "customer_id", "quantity", "unit_price",
+                                  "total_amount", "status")
+    assert decoded.exceptAll(original).count() == 0 and original.exceptAll(decoded).count() == 0
