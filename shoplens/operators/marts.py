@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.exact import DISCOUNT, exact_mean, integral, money_sum, rounded_ratio
+from shoplens.functions.scalars import parse_event_time
 
 
 def rows() -> Column:
@@ -77,3 +78,18 @@ def traffic_by_device(weblogs: DataFrame) -> DataFrame:
         "device", "total_sessions",
         (F.col("response_ms_sum").cast("double") / F.col("response_ms_rows")).alias("avg_response_time"),
     )
+
+
+def daily_category_sales(transactions: DataFrame) -> DataFrame:
+    """Order lines and exact revenue per order day and category.
+
+    The day is the date of the order time when it is ISO date-time text,
+    NULL otherwise; one hash aggregate on (day, category) with map-side
+    combining.
+    """
+    day = F.to_date(parse_event_time("order_date"))
+    return (transactions.groupBy(day.alias("order_day"), "category").agg(
+        rows().alias("total_orders"),
+        F.round(money_sum("total_amount"), 2).cast("double").alias("total_revenue"))
+        .orderBy(F.col("order_day").asc_nulls_first(), F.col("total_revenue").desc(),
+                 F.col("category").asc_nulls_first()))

@@ -11,10 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.exact import money_sum
+from shoplens.functions.exact import integral, money_sum, rounded_ratio
 from shoplens.functions.ranking import share_of_total, top_k
 from shoplens.operators.marts import device_traffic_stats
-from shoplens.functions.exact import rounded_ratio, integral
 
 
 def top_customers(profiles: DataFrame, k: int = 10) -> DataFrame:
@@ -96,3 +95,14 @@ def live_sentiment(live_social: DataFrame) -> DataFrame:
     counts = live_social.groupBy("sentiment").agg(F.count(F.lit(1)).alias("post_count"))
     return (share_of_total(counts, "post_count", "pct")
             .orderBy(F.col("post_count").desc(), F.col("sentiment").asc_nulls_first()))
+
+
+def live_device_traffic(live_weblogs: DataFrame) -> DataFrame:
+    """Live hits per device with exact mean response time and server-error share, busiest first."""
+    stats = live_weblogs.groupBy("device").agg(
+        F.count(F.lit(1)).alias("hits"),
+        rounded_ratio(integral(F.sum("response_time_ms")), F.count("response_time_ms"), 2)
+        .alias("avg_response_ms"),
+        rounded_ratio(integral(F.count_if(F.col("status_code") >= 500)) * F.lit(100),
+                      F.count(F.lit(1)), 2).alias("server_error_pct"))
+    return stats.orderBy(F.col("hits").desc(), F.col("device").asc_nulls_first())

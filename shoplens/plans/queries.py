@@ -140,6 +140,10 @@ def traffic_by_device(spark: SparkSession, folder: str) -> DataFrame:
     return marts.traffic_by_device(clean_weblogs(spark, folder))
 
 
+def daily_category_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return marts.daily_category_sales(clean_transactions(spark, folder))
+
+
 def summary_marts(spark: SparkSession, folder: str) -> DataFrame:
     """The mart job: clean, write, then build and export the four marts from the written data."""
     layout = jobs.BatchLayout(new_run_dir(spark, "summary_marts"))
@@ -299,6 +303,10 @@ def report_live_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     return reports.live_sentiment(live_social(spark, folder))
 
 
+def live_device_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.live_device_traffic(live_weblogs(spark, folder))
+
+
 def stream_landing(spark: SparkSession, folder: str) -> DataFrame:
     root = new_run_dir(spark, "landing")
     q = start_landing(_topic_stream(spark, folder), f"{root}/landed", f"{root}/checkpoint")
