@@ -13,15 +13,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from shoplens.operators import cleaning, marts, profiles
 from shoplens.plans.warehouse import Warehouse, load_summaries
-from shoplens.schemas import FEEDS
 from shoplens.sources.files import read_csv, read_parquet, write_csv, write_parquet
 from shoplens.sources.lake import raw_feed
 
 FEED_ORDER = ("weblogs", "transactions", "reviews", "social")
-MARTS = ("sales_by_category", "product_performance", "payment_methods", "traffic_by_device")
 
 
 @dataclass(frozen=True)
@@ -108,11 +107,9 @@ def build_marts(spark: SparkSession, layout: BatchLayout) -> DataFrame:
     return spark.createDataFrame(rows, "mart string, rows bigint")
 
 
-def read_mart(spark: SparkSession, layout: BatchLayout, name: str, schema: str) -> DataFrame:
-    """A mart read back from its CSV export."""
-    from pyspark.sql.types import _parse_datatype_string
-
-    return read_csv(spark, layout.mart(name), _parse_datatype_string(schema))
+def read_mart(spark: SparkSession, layout: BatchLayout, name: str) -> DataFrame:
+    """A mart read back from its CSV export, with the mart's declared columns."""
+    return read_csv(spark, layout.mart(name), DataType.fromDDL(MART_SCHEMAS[name]))
 
 
 MART_SCHEMAS = {
@@ -136,7 +133,7 @@ MART_TABLES = {
 def load_warehouse(spark: SparkSession, layout: BatchLayout, wh: Warehouse) -> DataFrame:
     """Load the profile Parquet and the four mart exports into the warehouse."""
     summaries = {table: (read_parquet(spark, layout.profiles_parquet) if mart is None
-                         else read_mart(spark, layout, mart, MART_SCHEMAS[mart]))
+                         else read_mart(spark, layout, mart))
                  for table, mart in MART_TABLES.items()}
     return load_summaries(spark, wh, summaries)
 
@@ -157,6 +154,3 @@ def batch_run(spark: SparkSession, raw_folder: str, layout: BatchLayout, wh: War
     rows += [(r["mart"], r["rows"]) for r in mart_rows]
     return spark.createDataFrame(rows, "dataset string, rows bigint")
 
-
-__all__ = ["BatchLayout", "FEEDS", "batch_run", "build_marts", "build_profiles", "clean_feeds",
-           "load_warehouse", "mart_frames", "quarantine_rejects"]

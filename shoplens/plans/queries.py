@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from shoplens.functions.scalars import line_total as line_total_expr
 from shoplens.functions.scalars import rating_band as rating_band_expr
 from shoplens.operators import cleaning, marts, profiles, quality, reports
 from shoplens.plans import batch as jobs
-from shoplens.plans.warehouse import Warehouse
+from shoplens.plans.warehouse import Warehouse, load_summaries
 from shoplens.schemas import FEEDS, LIVE, SUMMARY_TABLES
 from shoplens.session import new_run_dir
 from shoplens.sources.files import read_csv, read_json, write_single_csv
@@ -187,9 +188,7 @@ def single_file_export(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{new_run_dir(spark, 'single_file_export')}/sales_by_category"
     order = [F.col("total_revenue").desc_nulls_first(), F.col("category").asc_nulls_first()]
     write_single_csv(sales_by_category(spark, folder), path, order)
-    from pyspark.sql.types import _parse_datatype_string
-
-    return read_csv(spark, path, _parse_datatype_string(jobs.MART_SCHEMAS["sales_by_category"]))
+    return read_csv(spark, path, DataType.fromDDL(jobs.MART_SCHEMAS["sales_by_category"]))
 
 
 # ---------------------------------------------------------------- warehouse
@@ -222,8 +221,6 @@ def _fresh_warehouse(spark: SparkSession, name: str) -> Warehouse:
 
 def warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
     """Create the tables in an empty warehouse, check the five summaries and load the valid ones."""
-    from shoplens.plans.warehouse import load_summaries
-
     return load_summaries(spark, _fresh_warehouse(spark, "warehouse_load"), _summaries(spark, folder))
 
 
