@@ -199,3 +199,19 @@ def test_published_messages_decode_back_and_pass_checks(spark, sf001):
     original = well_formed.select("transaction_id", "customer_id", "quantity", "unit_price",
                                   "total_amount", "status")
     assert decoded.exceptAll(original).count() == 0 and original.exceptAll(decoded).count() == 0
+
+
+def test_landing_restart_adds_nothing(spark, sf001, tmp_path):
+    from shoplens.streaming.landing import read_landed, start_landing
+
+    def run():
+        stream = read_topic_files(spark, sf001, file_glob="topic_messages.parquet")
+        start_landing(stream, str(tmp_path / "landed"), str(tmp_path / "ck")).awaitTermination()
+
+    run()
+    first = read_landed(spark, str(tmp_path / "landed")).count()
+    run()
+    assert read_landed(spark, str(tmp_path / "landed")).count() == first
+    days = read_landed(spark, str(tmp_path / "landed")).filter(
+        F.col("landing_date") != F.to_date("timestamp")).count()
+    assert days == 0
