@@ -41,31 +41,27 @@ def feed_key_duplicates(feeds: dict[str, tuple[DataFrame, str]]) -> DataFrame:
 def violations(df: DataFrame, table: WarehouseTable) -> DataFrame:
     """Rows that break a warehouse table's rules, as (table_name, key_value, rule).
 
-    Rules: null_key; duplicate_key (one row per repeated key); too_long (more
-    characters than the key allows); int_overflow (an INT column above
-    2147483647). One pass computes all rules per row; only the key column is
-    shuffled, for the duplicate count.
+    Rules: null_key; duplicate_key (a non-null key held by more than one row);
+    too_long (more characters than the key allows); int_overflow (an INT
+    column above 2147483647). Every rule is a property of a key value, so one
+    hash aggregate on the key (combined map-side) yields at most one row per
+    key value and rule.
     """
-    key = F.col(table.key)
+    key = F.col(table.key).cast("string")
     over = [F.col(c) > F.lit(INT_MAX) for c in table.count_columns if c in df.columns]
     overflow = reduce(lambda a, b: a | b, over) if over else F.lit(False)
-    per_row = df.select(
-        key.cast("string").alias("key_value"),
-        F.coalesce(overflow, F.lit(False)).alias("overflow"))
-    row_rules = per_row.select(
-        "key_value",
-        F.filter(F.array(
-            F.when(F.col("key_value").isNull(), F.lit("null_key")),
-            F.when(F.length("key_value") > table.key_len, F.lit("too_long")),
-            F.when(F.col("overflow"), F.lit("int_overflow")),
-        ), lambda r: r.isNotNull()).alias("rules"))
-    single = row_rules.select("key_value", F.explode("rules").alias("rule"))
-    duplicates = (per_row.filter(F.col("key_value").isNotNull())
-                  .groupBy("key_value").agg(F.count(F.lit(1)).alias("n"))
-                  .filter(F.col("n") > 1)
-                  .select("key_value", F.lit("duplicate_key").alias("rule")))
-    return (single.unionByName(duplicates).distinct()
-            .select(F.lit(table.name).alias("table_name"), "key_value", "rule"))
+    per_key = df.groupBy(key.alias("key_value")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max(F.coalesce(overflow, F.lit(False))).alias("overflow"))
+    rule = F.col("rule")
+    rules = per_key.select("key_value", F.explode(F.array(
+        F.when(F.col("key_value").isNull(), F.lit("null_key")),
+        F.when(F.col("key_value").isNotNull() & (F.col("n") > 1), F.lit("duplicate_key")),
+        F.when(F.length("key_value") > table.key_len, F.lit("too_long")),
+        F.when(F.col("overflow"), F.lit("int_overflow")),
+    )).alias("rule"))
+    return rules.filter(rule.isNotNull()).select(
+        F.lit(table.name).alias("table_name"), "key_value", "rule")
 
 
 def profile_coverage(profiles: DataFrame, transactions: DataFrame, products: DataFrame) -> DataFrame:
