@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,3 +75,21 @@ def test_counts_add_up(spark, sf001):
     assert marts.traffic_by_device(clean["weblogs"]).agg(F.sum("total_sessions")).first()[0] == with_session
     prof = profiles.customer_360(clean["weblogs"], clean["transactions"], clean["reviews"], clean["social"])
     assert _rows(prof.select("customer_id")) == _rows(clean["weblogs"].select("customer_id").distinct())
+
+
+def test_profile_joins_reuse_the_aggregate_partitioning(spark, sf0001):
+    """With broadcasts off, as for large sides, the three joins add no shuffle of their own."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = queries.profiles_of(spark, sf0001)._jdf.queryExecution().executedPlan()
+        text = plan.toString()
+        assert text.count("SortMergeJoin") == 3
+        exchanges = [line for line in text.splitlines() if "Exchange hashpartitioning" in line]
+        # one shuffle per aggregation stage: two for each distinct-count summary, one for the others
+        assert len(exchanges) == 2 + 2 + 1 + 2
+        by_customer = [line for line in exchanges if re.search(r"hashpartitioning\(customer_id#\d+, \d+\)", line)]
+        assert len(by_customer) == 4
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
