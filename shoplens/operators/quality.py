@@ -16,10 +16,12 @@ def key_duplicates(rows: DataFrame, key: str) -> DataFrame:
     """Keys held by more than one row: copies, and distinct versions among them.
 
     Only the key column is shuffled to find repeated keys. The rows of those
-    keys are then picked with a semi-join (adaptive execution broadcasts the
-    repeated keys when it measures them small, else it sort-merges), and only
-    those rows are grouped on all columns, where NULLs and NaNs compare equal.
-    A key held by many rows costs one partial row per partition at each step.
+    keys are then picked with a semi-join: adaptive execution broadcasts the
+    repeated keys when it measures them small; otherwise, on a large scan,
+    Spark injects a runtime Bloom filter of the repeated keys so rows of
+    unrepeated keys are dropped before the shuffle. Only the picked rows are
+    grouped on all columns, where NULLs and NaNs compare equal. A key held by
+    many rows costs one partial row per partition at each step.
     """
     keyed = rows.filter(F.col(key).isNotNull())
     repeated = (keyed.groupBy(key).agg(F.count(F.lit(1)).alias("copies"))

@@ -93,3 +93,18 @@ def test_profile_joins_reuse_the_aggregate_partitioning(spark, sf0001):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_large_key_scans_get_a_bloom_filter_before_the_wide_shuffle(spark, sf0001):
+    """Past the scan-size threshold, rows of unrepeated keys are pruned before the all-column shuffle."""
+    from shoplens.operators import quality
+
+    key = "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold"
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set(key, "1")
+    try:
+        df = quality.key_duplicates(queries.clean_reviews(spark, sf0001), "review_id")
+        assert "might_contain" in df._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset(key)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
