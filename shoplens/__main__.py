@@ -1,6 +1,6 @@
 """Run one query or job over a folder of raw tables.
 
-    spark-submit shoplens/__main__.py batch_run /data/shop/raw
+    PYTHONPATH=. spark-submit shoplens/__main__.py batch_run /data/shop/raw
     python -m shoplens report_top_customers /data/shop/raw --show 10
     python -m shoplens sales_by_category /data/shop/raw --out /data/shop/out/sales --format csv
 
