@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import re
 
 import pytest
@@ -18,8 +20,12 @@ BATCH = ["clean_weblogs", "clean_transactions", "customer_web", "customer_orders
          "warehouse_violations", "profile_coverage"]
 
 
-def plan_text(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+def plan_text(df, mode: str = "formatted") -> str:
+    """The plan as ``DataFrame.explain`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode=mode)
+    return out.getvalue()
 
 
 @pytest.mark.parametrize("name", BATCH)
@@ -82,8 +88,7 @@ def test_profile_joins_reuse_the_aggregate_partitioning(spark, sf0001):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        plan = queries.profiles_of(spark, sf0001)._jdf.queryExecution().executedPlan()
-        text = plan.toString()
+        text = plan_text(queries.profiles_of(spark, sf0001), "simple")
         assert text.count("SortMergeJoin") == 3
         exchanges = [line for line in text.splitlines() if "Exchange hashpartitioning" in line]
         # one shuffle per aggregation stage: two for each distinct-count summary, one for the others
@@ -104,7 +109,7 @@ def test_large_key_scans_get_a_bloom_filter_before_the_wide_shuffle(spark, sf000
     spark.conf.set(key, "1")
     try:
         df = quality.key_duplicates(queries.clean_reviews(spark, sf0001), "review_id")
-        assert "might_contain" in df._jdf.queryExecution().optimizedPlan().toString()
+        assert "might_contain" in plan_text(df, "extended")
     finally:
         spark.conf.unset(key)
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
