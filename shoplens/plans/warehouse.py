@@ -14,8 +14,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.functions.ranking import share_of_total
+from shoplens.operators import reports
 from shoplens.operators.quality import violations
 from shoplens.schemas import LIVE, SUMMARY_TABLES, WarehouseTable, live_table_columns
+from shoplens.streaming.ingest import BATCH_COLUMN, LiveStore, table_schema
 
 
 @dataclass(frozen=True)
@@ -34,15 +37,33 @@ def _ddl(columns: tuple[tuple[str, str], ...]) -> str:
 
 
 def create_tables(spark: SparkSession, wh: Warehouse) -> None:
-    """Create the database, the five summary tables and the four live tables if absent."""
+    """Create the database, the five summary tables and the four live tables if absent.
+
+    The live tables are partitioned by ingest batch and live where the live
+    ingest of ``live_store(wh)`` writes them.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{wh.database}` LOCATION '{wh.root}'")
     for t in SUMMARY_TABLES:
         spark.sql(f"CREATE TABLE IF NOT EXISTS {wh.name(t.name)} ({_ddl(t.columns)}) "
                   f"USING parquet LOCATION '{wh.root}/{t.name}/initial'")
     for spec in LIVE.values():
+        spark.createDataFrame([], table_schema(spec)).write.mode("ignore").parquet(
+            live_store(wh).table(spec))
         spark.sql(f"CREATE TABLE IF NOT EXISTS {wh.name(spec.table)} "
-                  f"({_ddl(live_table_columns(spec))}) USING parquet "
-                  f"LOCATION '{wh.root}/{spec.table}'")
+                  f"({_ddl(live_table_columns(spec))}, `{BATCH_COLUMN}` STRING) USING parquet "
+                  f"PARTITIONED BY (`{BATCH_COLUMN}`) LOCATION '{wh.root}/{spec.table}'")
+
+
+def live_store(wh: Warehouse) -> LiveStore:
+    """The live ingest layout whose tables are the warehouse's live tables."""
+    return LiveStore(wh.root)
+
+
+def refresh_live(spark: SparkSession, wh: Warehouse) -> None:
+    """Make batches written since the last call visible to catalog readers of the live tables."""
+    for spec in LIVE.values():
+        spark.sql(f"ALTER TABLE {wh.name(spec.table)} RECOVER PARTITIONS")
+        spark.catalog.refreshTable(f"{wh.database}.{spec.table}")
 
 
 def conform(df: DataFrame, table: WarehouseTable) -> DataFrame:
@@ -82,3 +103,34 @@ def load_summaries(spark: SparkSession, wh: Warehouse, summaries: dict[str, Data
         rows.append((table.name, source_rows, broken, broken == 0, table_rows))
     return spark.createDataFrame(
         rows, "table_name string, source_rows bigint, violations bigint, loaded boolean, table_rows bigint")
+
+
+def warehouse_reports(spark: SparkSession, wh: Warehouse) -> dict[str, DataFrame]:
+    """The ten reports over the warehouse tables, read through the catalog.
+
+    The device report rounds the stored mean response time, since the table
+    keeps the mean rather than its sum and count.
+    """
+    def table(name: str) -> DataFrame:
+        return spark.table(f"{wh.database}.{name}")
+
+    customers = table("dim_customers")
+    devices = table("dim_traffic_by_device")
+    device_share = (share_of_total(
+        devices.select("device", "total_sessions",
+                       F.round(F.col("avg_response_time").cast("decimal(38,10)"), 2).cast("double")
+                       .alias("avg_ms")), "total_sessions", "pct_share")
+        .orderBy(F.col("total_sessions").desc(), F.col("device").asc_nulls_first()))
+    live_tx = table("live_transactions").drop(BATCH_COLUMN)
+    return {
+        "top_customers": reports.top_customers(customers),
+        "category_revenue": reports.category_revenue(table("fact_sales_by_category")),
+        "top_products": reports.top_products(table("fact_product_performance")),
+        "payment_share": reports.payment_share(table("dim_payment_methods")),
+        "device_share": device_share,
+        "high_value": reports.high_value(customers),
+        "most_engaged": reports.most_engaged(customers),
+        "live_feed": reports.live_feed(live_tx),
+        "live_revenue": reports.live_revenue(live_tx),
+        "live_sentiment": reports.live_sentiment(table("live_social").drop(BATCH_COLUMN)),
+    }

@@ -63,7 +63,8 @@ class LiveStore:
         return f"{self.root}/ingest_counts/{spec.feed}"
 
 
-def _table_schema(spec: LiveSpec) -> T.StructType:
+def table_schema(spec: LiveSpec) -> T.StructType:
+    """Stored columns of a live table plus its ingest-batch partition column."""
     return T.StructType(live_schema(spec).fields + [T.StructField(BATCH_COLUMN, T.StringType())])
 
 
@@ -73,14 +74,14 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
 def ensure_store(spark: SparkSession, store: LiveStore, spec: LiveSpec) -> None:
     """Create the feed's live, reject and count tables as empty folders if they are absent."""
-    for path, schema in ((store.table(spec), _table_schema(spec)), (store.rejects(spec), REJECT_SCHEMA),
+    for path, schema in ((store.table(spec), table_schema(spec)), (store.rejects(spec), REJECT_SCHEMA),
                          (store.counts(spec), COUNT_SCHEMA)):
         spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
 
 
 def read_live_table(spark: SparkSession, store: LiveStore, spec: LiveSpec) -> DataFrame:
     """Current contents of a live table, in its declared columns."""
-    return _read_or_empty(spark, store.table(spec), _table_schema(spec)).select(*spec.columns)
+    return _read_or_empty(spark, store.table(spec), table_schema(spec)).select(*spec.columns)
 
 
 def read_rejects(spark: SparkSession, store: LiveStore, spec: LiveSpec) -> DataFrame:
@@ -126,7 +127,7 @@ def insert_batch(batch: DataFrame, spec: LiveSpec, store: LiveStore, batch_tag:
         batch_keys = earliest.select(spec.key)
         if accepted <= broadcast_limit:
             batch_keys = F.broadcast(batch_keys)
-        stored = (_read_or_empty(spark, store.table(spec), _table_schema(spec))
+        stored = (_read_or_empty(spark, store.table(spec), table_schema(spec))
                   .filter(F.col(BATCH_COLUMN) != batch_tag)
                   .select(spec.key)
                   .join(batch_keys, spec.key, "left_semi"))
