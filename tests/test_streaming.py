@@ -105,8 +105,9 @@ def test_restart_and_new_checkpoint_add_nothing(spark, sf001, tmp_path):
     live.start_ingest(source(), spec, store, str(tmp_path / "ck2")).awaitTermination()
     again = sorted(tuple(r) for r in live.read_live_table(spark, store, spec).collect())
     assert again == first
-    counts = live.read_counts(spark, store, spec).orderBy(live.BATCH_COLUMN).collect()
-    assert counts[-1]["inserted"] == 0
+    inserted = [r["inserted"] for r in live.read_counts(spark, store, spec).collect()]
+    assert len(inserted) == 2 and sorted(inserted)[0] == 0
+    assert sum(inserted) == len(first)
 
 
 # Messages below are made up for the test.
