@@ -9,6 +9,7 @@ gathered with observed metrics during the writes, not by extra passes.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -48,7 +49,8 @@ class BatchLayout:
 
 
 def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    obs = Observation(name)
+    """``df`` counting its rows as it is written; names are unique so concurrent jobs never share one."""
+    obs = Observation(f"{name}_{uuid.uuid4().hex[:8]}")
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 

@@ -68,7 +68,7 @@ def table_schema(spec: LiveSpec) -> T.StructType:
     return T.StructType(live_schema(spec).fields + [T.StructField(BATCH_COLUMN, T.StringType())])
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
@@ -81,15 +81,15 @@ def ensure_store(spark: SparkSession, store: LiveStore, spec: LiveSpec) -> None:
 
 def read_live_table(spark: SparkSession, store: LiveStore, spec: LiveSpec) -> DataFrame:
     """Current contents of a live table, in its declared columns."""
-    return _read_or_empty(spark, store.table(spec), table_schema(spec)).select(*spec.columns)
+    return _read(spark, store.table(spec), table_schema(spec)).select(*spec.columns)
 
 
 def read_rejects(spark: SparkSession, store: LiveStore, spec: LiveSpec) -> DataFrame:
-    return _read_or_empty(spark, store.rejects(spec), REJECT_SCHEMA).drop(BATCH_COLUMN)
+    return _read(spark, store.rejects(spec), REJECT_SCHEMA).drop(BATCH_COLUMN)
 
 
 def read_counts(spark: SparkSession, store: LiveStore, spec: LiveSpec) -> DataFrame:
-    return _read_or_empty(spark, store.counts(spec), COUNT_SCHEMA)
+    return _read(spark, store.counts(spec), COUNT_SCHEMA)
 
 
 def _replace_partition(df: DataFrame, path: str) -> None:
@@ -109,7 +109,7 @@ def insert_batch(batch: DataFrame, spec: LiveSpec, store: LiveStore, batch_tag:
         ensure_store(spark, store, spec)
     checked = validate(batch.filter(F.col("topic") == spec.topic), spec).persist()
     try:
-        tally = Observation(f"tally_{spec.feed}")
+        tally = Observation(f"tally_{spec.feed}_{batch_tag}")
         valid = F.col("reason").isNull()
         _replace_partition(
             checked.observe(tally, F.count_if(valid).alias("accepted"), F.count_if(~valid).alias("rejected"))
@@ -127,11 +127,11 @@ def insert_batch(batch: DataFrame, spec: LiveSpec, store: LiveStore, batch_tag:
         batch_keys = earliest.select(spec.key)
         if accepted <= broadcast_limit:
             batch_keys = F.broadcast(batch_keys)
-        stored = (_read_or_empty(spark, store.table(spec), table_schema(spec))
+        stored = (_read(spark, store.table(spec), table_schema(spec))
                   .filter(F.col(BATCH_COLUMN) != batch_tag)
                   .select(spec.key)
                   .join(batch_keys, spec.key, "left_semi"))
-        written = Observation(f"inserted_{spec.feed}")
+        written = Observation(f"inserted_{spec.feed}_{batch_tag}")
         new_rows = (earliest.join(stored, spec.key, "left_anti")
                     .withColumn("ingested_at", F.lit(ingested_at).cast("timestamp_ntz"))
                     .withColumn(BATCH_COLUMN, F.lit(batch_tag))
