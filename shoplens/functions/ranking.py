@@ -4,19 +4,32 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.exact import percent_of
 
 
-def share_of_total(df: DataFrame, col: str, alias: str, places: int = 2) -> DataFrame:
+def share_of_total(df: DataFrame, col: str, alias: str, places: int = 2,
+                   over: str = "rows") -> DataFrame:
     """Add each row's percentage of the column total.
 
-    The total is a scalar subquery: Spark computes it once with a partial and
-    final aggregate and inlines it, so no row moves to a single task.
+    ``over="rows"`` (the default) totals with a window over all rows of
+    ``df``. Use it on an aggregated result with one row per value of a
+    low-cardinality key, such as a mart: the underlying data is read once and
+    only those few aggregated rows meet in one task.
+
+    ``over="subquery"`` totals with a scalar subquery, computed once with a
+    partial and final aggregate and inlined, so no rows meet in one task; the
+    input is evaluated a second time for the total. Use it when ``df`` is
+    large.
     """
-    total = df.select(F.sum(col)).scalar()
+    if over == "rows":
+        total = F.sum(col).over(Window.partitionBy())
+    elif over == "subquery":
+        total = df.select(F.sum(col)).scalar()
+    else:
+        raise ValueError(f"over must be 'rows' or 'subquery', not {over!r}")
     return df.withColumn(alias, percent_of(F.col(col), total, places))
 
 

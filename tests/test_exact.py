@@ -51,3 +51,14 @@ def test_line_total_matches_decimal(spark):
     for r in df.select("*", line_total().alias("t")).collect():
         exact = Decimal(r["quantity"]) * Decimal(repr(r["unit_price"])) * (1 - Decimal(repr(r["discount_pct"])))
         assert r["t"] == half_up(exact, 2)
+
+
+def test_share_of_total_both_ways(spark):
+    from shoplens.functions.ranking import share_of_total
+
+    df = spark.createDataFrame([("a", 1), ("b", 2), (None, 3), ("c", 0)], "k string, n long")
+    rows = share_of_total(df, "n", "pct").orderBy("n").collect()
+    sub = share_of_total(df, "n", "pct", over="subquery").orderBy("n").collect()
+    assert [r["pct"] for r in rows] == [0.0, 16.67, 33.33, 50.0] == [r["pct"] for r in sub]
+    zero = spark.createDataFrame([("a", 0)], "k string, n long")
+    assert share_of_total(zero, "n", "pct").first()["pct"] is None
