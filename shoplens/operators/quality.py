@@ -67,7 +67,11 @@ def violations(df: DataFrame, table: WarehouseTable) -> DataFrame:
 
 
 def profile_coverage(profiles: DataFrame, transactions: DataFrame, products: DataFrame) -> DataFrame:
-    """One row: profiles missing each side, buyers with no profile, products without reviews."""
+    """One row: profiles missing each side, buyers with no profile, products without reviews.
+
+    Each input is aggregated once to a single row; the buyer and product
+    counts enter as scalar subqueries (the product counts as one struct).
+    """
     prof = profiles.agg(
         F.count(F.lit(1)).alias("profiles"),
         F.count_if(F.col("total_orders").isNull()).alias("without_orders"),
@@ -76,11 +80,11 @@ def profile_coverage(profiles: DataFrame, transactions: DataFrame, products: Dat
     buyers = (transactions.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct()
               .join(profiles.select("customer_id"), "customer_id", "left_anti")
               .agg(F.count(F.lit(1)).alias("buyers_without_profile")))
-    prods = products.agg(
+    prods = products.select(F.struct(
         F.count(F.lit(1)).alias("products"),
-        F.count_if(F.col("review_count").isNull()).alias("unreviewed_products"))
+        F.count_if(F.col("review_count").isNull()).alias("unreviewed_products"))).scalar()
     return prof.select(
         "profiles", "without_orders", "without_reviews", "without_posts",
         buyers.select("buyers_without_profile").scalar().alias("buyers_without_profile"),
-        prods.select("products").scalar().alias("products"),
-        prods.select("unreviewed_products").scalar().alias("unreviewed_products"))
+        prods.getField("products").alias("products"),
+        prods.getField("unreviewed_products").alias("unreviewed_products"))
