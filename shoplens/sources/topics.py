@@ -7,7 +7,7 @@ downstream is the same for either.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.schemas import TOPIC_MESSAGES
@@ -44,9 +44,21 @@ def read_kafka(spark: SparkSession, bootstrap_servers: str, topics: list[str],
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
-    return reader.load().select(
-        "topic", "partition", "offset",
-        F.col("timestamp").cast("timestamp_ntz").alias("timestamp"), "value")
+    return reader.load().select("topic", "partition", "offset", utc_wall_clock("timestamp").alias("timestamp"),
+                                "value")
+
+
+def utc_wall_clock(col: str) -> Column:
+    """A broker time (an instant) as zoneless UTC wall-clock time.
+
+    The cast gives the wall clock of the session time zone, which is then
+    moved to UTC; exact except for the repeated hour when a session zone with
+    daylight saving falls back. A UTC session has no such hour.
+    """
+    spark = SparkSession.getActiveSession()
+    zone = spark.conf.get("spark.sql.session.timeZone") if spark else "UTC"
+    local = F.col(col).cast("timestamp_ntz")
+    return local if zone in ("UTC", "Z", "GMT") else F.convert_timezone(F.lit(zone), F.lit("UTC"), local)
 
 
 def write_kafka(messages: DataFrame, bootstrap_servers: str, options: dict[str, str] | None = None) -> None:

@@ -216,3 +216,17 @@ def test_landing_restart_adds_nothing(spark, sf001, tmp_path):
     days = read_landed(spark, str(tmp_path / "landed")).filter(
         F.col("landing_date") != F.to_date("timestamp")).count()
     assert days == 0
+
+
+def test_broker_times_become_utc_wall_clock(spark):
+    from shoplens.sources.topics import utc_wall_clock
+
+    instant = spark.sql("SELECT timestamp'2026-11-01 12:00:00 UTC' AS timestamp")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for session_zone in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", session_zone)
+            got = instant.select(utc_wall_clock("timestamp").alias("t")).first()["t"]
+            assert got == dt.datetime(2026, 11, 1, 12, 0)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
