@@ -113,3 +113,19 @@ def test_large_key_scans_get_a_bloom_filter_before_the_wide_shuffle(spark, sf000
     finally:
         spark.conf.unset(key)
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_dropped_plus_clean_equals_raw(spark, folder):
+    import os
+
+    from tests.conftest import data_dir
+
+    path = data_dir(folder)
+    if not os.path.isdir(path):
+        pytest.skip("no folder of odd rows")
+    dropped = {}
+    for r in queries.clean_rejects(spark, path).collect():
+        dropped[r["feed"]] = dropped.get(r["feed"], 0) + r["dropped_rows"]
+    for r in queries.clean_feeds(spark, path).collect():
+        assert dropped.get(r["feed"], 0) + r["clean_rows"] == r["raw_rows"]
