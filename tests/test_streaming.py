@@ -230,3 +230,16 @@ def test_broker_times_become_utc_wall_clock(spark):
             assert got == dt.datetime(2026, 11, 1, 12, 0)
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_old_events_are_stored_and_empty_batches_add_nothing(spark, tmp_path):
+    spec = LIVE["transactions"]
+    store = live.LiveStore(str(tmp_path / "tables"))
+    old = _messages(spark, [_txn(transaction_id="OLD", timestamp="2019-01-01T00:00:00")])
+    assert live.insert_batch(old, spec, store, "w-1", dt.datetime(2027, 1, 1)) == {
+        "accepted": 1, "inserted": 1, "rejected": 0}
+    empty = spark.createDataFrame([], TOPIC_MESSAGES)
+    assert live.insert_batch(empty, spec, store, "w-2", dt.datetime(2027, 1, 2)) == {
+        "accepted": 0, "inserted": 0, "rejected": 0}
+    rows = live.read_live_table(spark, store, spec).collect()
+    assert [(r["transaction_id"], r["timestamp"]) for r in rows] == [("OLD", dt.datetime(2019, 1, 1))]
