@@ -133,7 +133,7 @@ def insert_batch(batch: DataFrame, spec: LiveSpec, store: LiveStore, batch_tag:
                   .join(batch_keys, spec.key, "left_semi"))
         written = Observation(f"inserted_{spec.feed}_{batch_tag}")
         new_rows = (earliest.join(stored, spec.key, "left_anti")
-                    .withColumn("ingested_at", F.lit(ingested_at).cast("timestamp_ntz"))
+                    .withColumn("ingested_at", F.lit(ingested_at.isoformat(sep=" ")).cast("timestamp_ntz"))
                     .withColumn(BATCH_COLUMN, F.lit(batch_tag))
                     .observe(written, F.count(F.lit(1)).alias("rows")))
         _replace_partition(new_rows, store.table(spec))

@@ -243,3 +243,16 @@ def test_old_events_are_stored_and_empty_batches_add_nothing(spark, tmp_path):
         "accepted": 0, "inserted": 0, "rejected": 0}
     rows = live.read_live_table(spark, store, spec).collect()
     assert [(r["transaction_id"], r["timestamp"]) for r in rows] == [("OLD", dt.datetime(2019, 1, 1))]
+
+
+def test_arrival_stamp_ignores_time_zones(spark, tmp_path):
+    spec = LIVE["transactions"]
+    store = live.LiveStore(str(tmp_path / "tables"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    stamp = dt.datetime(2027, 1, 1, 8, 30, 0, 123456)
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        live.insert_batch(_messages(spark, [_txn(transaction_id="Z")]), spec, store, "w-1", stamp)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert live.read_live_table(spark, store, spec).first()["ingested_at"] == stamp
