@@ -148,6 +148,11 @@ def insert_batch(batch: DataFrame, spec: LiveSpec, store: LiveStore, batch_tag:
         checked.unpersist()
 
 
+def utc_now() -> dt.datetime:
+    """Current UTC wall-clock time, zoneless."""
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
 def writer_id(spark: SparkSession, checkpoint: str) -> str:
     """Identity of a checkpoint, kept inside it, so batch ids of a new checkpoint never clash."""
     path = f"{checkpoint}/writer_id"
@@ -165,12 +170,12 @@ def start_ingest(stream: DataFrame, spec: LiveSpec, store: LiveStore, checkpoint
     value). ``trigger`` is passed to ``DataStreamWriter.trigger``, for example
     ``{"availableNow": True}`` or ``{"processingTime": "5 seconds"}``; bound
     the records per micro-batch on the source. ``clock`` gives the stamp of
-    each micro-batch (wall-clock time by default).
+    each micro-batch (UTC wall-clock time by default).
     """
     spark = stream.sparkSession
     ensure_store(spark, store, spec)
     ident = writer_id(spark, checkpoint)
-    now = clock or dt.datetime.now
+    now = clock or utc_now
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         insert_batch(batch, spec, store, f"{ident}-{batch_id:012d}", now(), ensure=False)
