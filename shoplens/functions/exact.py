@@ -58,7 +58,7 @@ def exact_mean(c: str | Column, places: int | None = None, scale_type: str | Non
     """
     value = _col(c) if scale_type is None else _col(c).cast(scale_type)
     if places is None:
-        return F.sum(value).cast("double") / F.count(value)
+        return F.try_divide(F.sum(value).cast("double"), F.count(value))
     total = F.sum(value) if scale_type else integral(F.sum(value))
     return rounded_ratio(total, F.count(value), places)
 

@@ -76,7 +76,7 @@ def traffic_by_device(weblogs: DataFrame) -> DataFrame:
     stats = device_traffic_stats(weblogs)
     return stats.select(
         "device", "total_sessions",
-        (F.col("response_ms_sum").cast("double") / F.col("response_ms_rows")).alias("avg_response_time"),
+        F.try_divide(F.col("response_ms_sum").cast("double"), F.col("response_ms_rows")).alias("avg_response_time"),
     )
 
 
