@@ -54,11 +54,17 @@ def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
-def clean_feeds(spark: SparkSession, raw_folder: str, layout: BatchLayout) -> DataFrame:
-    """Clean the four raw feeds into Parquet datasets; (feed, raw_rows, clean_rows)."""
+def clean_feeds(spark: SparkSession, raw_folder: str, layout: BatchLayout,
+                formats: dict[str, str] | None = None) -> DataFrame:
+    """Clean the four raw feeds into Parquet datasets; (feed, raw_rows, clean_rows).
+
+    ``formats`` gives each feed's raw format ('parquet' by default; use
+    ``AS_LANDED`` for JSON lines and the CSV export).
+    """
+    formats = formats or {}
     rows = []
     for feed in FEED_ORDER:
-        raw, raw_obs = _counted(raw_feed(spark, raw_folder, feed), f"raw_{feed}")
+        raw, raw_obs = _counted(raw_feed(spark, raw_folder, feed, formats.get(feed, "parquet")), f"raw_{feed}")
         clean, clean_obs = _counted(cleaning.CLEANERS[feed](raw), f"clean_{feed}")
         write_parquet(clean, layout.clean(feed))
         rows.append((feed, raw_obs.get["rows"], clean_obs.get["rows"]))
@@ -140,13 +146,14 @@ def load_warehouse(spark: SparkSession, layout: BatchLayout, wh: Warehouse) -> D
     return load_summaries(spark, wh, summaries)
 
 
-def batch_run(spark: SparkSession, raw_folder: str, layout: BatchLayout, wh: Warehouse) -> DataFrame:
+def batch_run(spark: SparkSession, raw_folder: str, layout: BatchLayout, wh: Warehouse,
+              formats: dict[str, str] | None = None) -> DataFrame:
     """Clean, then profiles and marts from the written clean data, then the warehouse.
 
     Returns (dataset, rows) for the four clean datasets, the profiles and the
-    four marts.
+    four marts. ``formats`` is passed to ``clean_feeds``.
     """
-    cleaned = clean_feeds(spark, raw_folder, layout).collect()
+    cleaned = clean_feeds(spark, raw_folder, layout, formats).collect()
     written = build_profiles(spark, layout)
     profile_rows = written.count()
     mart_rows = build_marts(spark, layout).collect()

@@ -211,3 +211,22 @@ def test_single_file_export_has_one_file_in_order(spark, tmp_path):
     assert len(files) == 1
     lines = (tmp_path / "one" / files[0]).read_text().splitlines()
     assert lines == ["category,v", "c,", "a,3.0", "b,2.0", ",1.0"]
+
+
+def test_batch_run_reads_feeds_as_they_land(spark, sf0001, tmp_path):
+    """Feeds written as JSON lines and a CSV export clean to the same counts as the Parquet tables."""
+    from shoplens.plans import batch as jobs
+    from shoplens.schemas import FEEDS
+    from shoplens.sources.lake import AS_LANDED, raw_feed
+
+    landed = str(tmp_path / "landed")
+    for feed, fmt in AS_LANDED.items():
+        df = raw_feed(spark, sf0001, feed)
+        target = f"{landed}/{FEEDS[feed].table}"
+        if fmt == "json":
+            df.repartition(3).write.json(target)
+        else:
+            write_csv(df.repartition(3), target)
+    from_parquet = jobs.clean_feeds(spark, sf0001, jobs.BatchLayout(str(tmp_path / "a"))).collect()
+    from_landed = jobs.clean_feeds(spark, landed, jobs.BatchLayout(str(tmp_path / "b")), AS_LANDED).collect()
+    assert sorted(map(tuple, from_parquet)) == sorted(map(tuple, from_landed))
