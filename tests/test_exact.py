@@ -62,3 +62,39 @@ def test_share_of_total_both_ways(spark):
     assert [r["pct"] for r in rows] == [0.0, 16.67, 33.33, 50.0] == [r["pct"] for r in sub]
     zero = spark.createDataFrame([("a", 0)], "k string, n long")
     assert share_of_total(zero, "n", "pct").first()["pct"] is None
+
+
+def _python_event_time(text):
+    """Reference parse: the strict layout, then Python's calendar check."""
+    import datetime as dt
+    import re
+
+    if text is None or not re.fullmatch(r"\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?", text):
+        return None
+    date, time = text[:10], text[11:]
+    frac = ""
+    if "." in time:
+        time, frac = time.split(".")
+    try:
+        base = dt.datetime.fromisoformat(f"{date}T{time}")
+    except ValueError:
+        return None
+    return base.replace(microsecond=int(frac.ljust(6, "0")) if frac else 0)
+
+
+def test_event_time_parse_matches_python(spark):
+    from shoplens.functions.scalars import parse_event_time
+
+    rng = random.Random(5)
+    texts = []
+    for _ in range(4000):
+        y, mo, d = rng.randint(1, 9999), rng.randint(0, 13), rng.randint(0, 32)
+        h, mi, s = rng.randint(0, 25), rng.randint(0, 61), rng.randint(0, 61)
+        sep = rng.choice(["T", " ", "t", "  ", "/"])
+        frac = rng.choice(["", ".5", ".123456", ".1234567", ".", ".000001"])
+        texts.append(f"{y:04d}-{mo:02d}-{d:02d}{sep}{h:02d}:{mi:02d}:{s:02d}{frac}")
+    texts += ["2026-11-01T10:00:00", "2024-02-29 23:59:59.999999", "2023-02-29T00:00:00", "N/A", "",
+              "1763251200", "11/05/2026 10:00", "2026-11-01T10:00:00Z", "2026-11-01", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    for r in df.select("t", parse_event_time("t").alias("ts")).collect():
+        assert r["ts"] == _python_event_time(r["t"]), r["t"]
