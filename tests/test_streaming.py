@@ -256,3 +256,84 @@ def test_arrival_stamp_ignores_time_zones(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert live.read_live_table(spark, store, spec).first()["ingested_at"] == stamp
+
+
+def _python_valid(spec, text):
+    """Reference check of one message with the json module: None when valid, else a failure."""
+    import re
+
+    def not_json(constant):
+        raise ValueError(f"{constant} is not JSON")
+
+    try:
+        doc = json.loads(text, parse_constant=not_json)
+    except ValueError:
+        return "json"
+    if not isinstance(doc, dict):
+        return "object"
+    for f in spec.fields:
+        if f.name not in doc:
+            return "missing"
+    if doc[spec.key] is None:
+        return "key"
+    for f in spec.fields:
+        v = doc[f.name]
+        if f.kind == "timestamp":
+            if not isinstance(v, str) or not re.fullmatch(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?", v):
+                return "time"
+            try:
+                dt.datetime.fromisoformat(v[:19])
+            except ValueError:
+                return "time"
+            continue
+        if v is None:
+            continue
+        if f.kind == "string" and (not isinstance(v, str) or (f.max_len and len(v) > f.max_len)):
+            return "string"
+        if f.kind == "int" and (isinstance(v, bool) or not isinstance(v, int) or not -2**31 <= v < 2**31):
+            return "int"
+        if f.kind == "number" and (isinstance(v, bool) or not isinstance(v, (int, float))):
+            return "number"
+        if f.kind == "boolean" and not isinstance(v, bool):
+            return "boolean"
+    return None
+
+
+# Messages below are generated for the test.
+def test_validation_matches_a_python_checker(spark):
+    import random
+
+    from shoplens.streaming.codec import validate
+
+    rng = random.Random(9)
+    spec = LIVE["transactions"]
+    odd_values = [None, "3", 3, 3.0, 2**31, -2**31, True, "x" * 21, "x" * 51, [], {}, "2026-11-01T10:00:00",
+                  "2026-11-01 10:00:00", "2026-02-30T10:00:00", "2026-11-01T10:00:00.1234567", 1e400, -0.0]
+    payloads = []
+    for i in range(3000):
+        rec = json.loads(_txn(transaction_id=f"T{i % 700}"))
+        for _ in range(rng.choice([0, 0, 1, 2])):
+            name = rng.choice([f.name for f in spec.fields] + ["extra"])
+            if rng.random() < 0.15:
+                rec.pop(name, None)
+            else:
+                rec[name] = rng.choice(odd_values)
+        text = json.dumps(rec)
+        if rng.random() < 0.03:
+            text = text[: rng.randint(1, len(text) - 1)]
+        payloads.append(text)
+    names = [f.name for f in spec.fields]
+    checked = validate(_messages(spark, payloads), spec).select("offset", "reason", *names).collect()
+    for r in checked:
+        want = _python_valid(spec, payloads[r["offset"]])
+        assert (r["reason"] is None) == (want is None), (payloads[r["offset"]], r["reason"], want)
+        if want is None:
+            doc = json.loads(payloads[r["offset"]])
+            for f in spec.fields:
+                got, given = r[f.name], doc[f.name]
+                if f.kind == "timestamp":
+                    assert got == dt.datetime.fromisoformat(given)
+                elif f.kind == "number" and given is not None:
+                    assert got == float(given)
+                else:
+                    assert got == given
