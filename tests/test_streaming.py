@@ -111,9 +111,9 @@ def test_restart_and_new_checkpoint_add_nothing(spark, sf001, tmp_path):
 
 
 # Messages below are made up for the test.
-def _messages(spark, payloads):
+def _messages(spark, payloads, topic="live-transactions"):
     base = dt.datetime(2026, 11, 1, 12, 0, 0)
-    rows = [("live-transactions", 0, i, base + dt.timedelta(seconds=i), p.encode("utf-8"))
+    rows = [(topic, 0, i, base + dt.timedelta(seconds=i), p.encode("utf-8"))
             for i, p in enumerate(payloads)]
     return spark.createDataFrame(rows, TOPIC_MESSAGES)
 
@@ -299,19 +299,28 @@ def _python_valid(spec, text):
     return None
 
 
+def _base_record(spec, i):
+    """A valid payload of the topic, made up for the test."""
+    sample = {"string": "abc", "int": 7, "number": 12.5, "boolean": True, "timestamp": "2026-11-01T10:00:00.5"}
+    rec = {f.name: sample[f.kind] for f in spec.fields}
+    rec[spec.key] = f"K{i % 700}"
+    return rec
+
+
 # Messages below are generated for the test.
-def test_validation_matches_a_python_checker(spark):
+@pytest.mark.parametrize("feed", FEEDS)
+def test_validation_matches_a_python_checker(spark, feed):
     import random
 
     from shoplens.streaming.codec import validate
 
     rng = random.Random(9)
-    spec = LIVE["transactions"]
+    spec = LIVE[feed]
     odd_values = [None, "3", 3, 3.0, 2**31, -2**31, True, "x" * 21, "x" * 51, [], {}, "2026-11-01T10:00:00",
                   "2026-11-01 10:00:00", "2026-02-30T10:00:00", "2026-11-01T10:00:00.1234567", 1e400, -0.0]
     payloads = []
     for i in range(3000):
-        rec = json.loads(_txn(transaction_id=f"T{i % 700}"))
+        rec = _base_record(spec, i)
         for _ in range(rng.choice([0, 0, 1, 2])):
             name = rng.choice([f.name for f in spec.fields] + ["extra"])
             if rng.random() < 0.15:
@@ -323,7 +332,7 @@ def test_validation_matches_a_python_checker(spark):
             text = text[: rng.randint(1, len(text) - 1)]
         payloads.append(text)
     names = [f.name for f in spec.fields]
-    checked = validate(_messages(spark, payloads), spec).select("offset", "reason", *names).collect()
+    checked = validate(_messages(spark, payloads, spec.topic), spec).select("offset", "reason", *names).collect()
     for r in checked:
         want = _python_valid(spec, payloads[r["offset"]])
         assert (r["reason"] is None) == (want is None), (payloads[r["offset"]], r["reason"], want)
