@@ -36,7 +36,13 @@ def available() -> dict:
 def main(argv: list[str] | None = None) -> int:
     names = available()
     parser = argparse.ArgumentParser(prog="shoplens", description=__doc__.splitlines()[0])
-    parser.add_argument("query", choices=sorted(names))
+    if argv is None:
+        argv = sys.argv[1:]
+    if argv[:1] == ["--list"]:
+        for name in sorted(names):
+            print(f"{name:26} {(names[name].__doc__ or '').strip().splitlines()[0]}")
+        return 0
+    parser.add_argument("query", choices=sorted(names), help="query or job to run (--list describes them)")
     parser.add_argument("folder", help="folder holding the raw tables")
     parser.add_argument("--out", help="write the result here instead of showing it")
     parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")

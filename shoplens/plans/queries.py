@@ -33,18 +33,22 @@ def _clean(spark: SparkSession, folder: str, feed: str) -> DataFrame:
 
 
 def clean_weblogs(spark: SparkSession, folder: str) -> DataFrame:
+    """Web hits with the required fields and a positive response time; time parsed, ids trimmed."""
     return _clean(spark, folder, "weblogs")
 
 
 def clean_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines with id, buyer, positive amount and quantity; missing status 'unknown'."""
     return _clean(spark, folder, "transactions")
 
 
 def clean_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews with id, reviewer, text and a rating from 1 to 5; customer ids trimmed."""
     return _clean(spark, folder, "reviews")
 
 
 def clean_social(spark: SparkSession, folder: str) -> DataFrame:
+    """Social posts with id, author, platform and content; customer ids trimmed."""
     return _clean(spark, folder, "social")
 
 
@@ -55,16 +59,19 @@ def clean_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean the four raw feeds into Parquet datasets; raw and clean row counts per feed."""
     layout = jobs.BatchLayout(new_run_dir(spark, "clean_feeds"))
     return jobs.clean_feeds(spark, folder, layout)
 
 
 def feed_key_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys held by more than one clean row per feed, with copies and distinct versions."""
     return quality.feed_key_duplicates(
         {feed: (_clean(spark, folder, feed), FEEDS[feed].key) for feed in jobs.FEED_ORDER})
 
 
 def line_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Each raw order line's exact discounted total and whether the stored total agrees."""
     tx = raw_feed(spark, folder, "transactions")
     total = line_total_expr()
     return tx.select("transaction_id", "quantity", "unit_price", "discount_pct", "total_amount",
@@ -73,6 +80,7 @@ def line_total(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rating_band(spark: SparkSession, folder: str) -> DataFrame:
+    """Each raw review's rating labelled positive, neutral or negative."""
     return raw_feed(spark, folder, "reviews").select("review_id", "rating",
                                                      rating_band_expr().alias("band"))
 
@@ -81,18 +89,22 @@ def rating_band(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_web(spark: SparkSession, folder: str) -> DataFrame:
+    """Per visitor: hits with a session, distinct pages, mean response time, distinct devices."""
     return profiles.customer_web(clean_weblogs(spark, folder))
 
 
 def customer_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Per buyer: order lines, exact total and mean spend, largest line, distinct categories."""
     return profiles.customer_orders(clean_transactions(spark, folder))
 
 
 def customer_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Per reviewer: reviews, exact mean rating given, helpful votes."""
     return profiles.customer_reviews(clean_reviews(spark, folder))
 
 
 def customer_social(spark: SparkSession, folder: str) -> DataFrame:
+    """Per author: posts, distinct platforms, likes and shares."""
     return profiles.customer_social(clean_social(spark, folder))
 
 
@@ -109,6 +121,7 @@ def customer_360(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Profiles missing each side, buyers without a profile, products without reviews."""
     tx = clean_transactions(spark, folder)
     return quality.profile_coverage(
         profiles_of(spark, folder), tx, marts.product_performance(tx, clean_reviews(spark, folder)))
@@ -118,30 +131,37 @@ def profile_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines, exact revenue, mean order value and mean discount per category."""
     return marts.sales_by_category(clean_transactions(spark, folder))
 
 
 def product_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines and exact revenue per product."""
     return marts.product_sales(clean_transactions(spark, folder))
 
 
 def product_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact mean rating and review count per product."""
     return marts.product_ratings(clean_reviews(spark, folder))
 
 
 def product_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales per product with its ratings; reviewed-only products left out."""
     return marts.product_performance(clean_transactions(spark, folder), clean_reviews(spark, folder))
 
 
 def payment_methods(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines and exact value per payment method, most used first."""
     return marts.payment_methods(clean_transactions(spark, folder))
 
 
 def traffic_by_device(spark: SparkSession, folder: str) -> DataFrame:
+    """Hits with a session and mean response time per device."""
     return marts.traffic_by_device(clean_weblogs(spark, folder))
 
 
 def daily_category_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines and exact revenue per order day and category."""
     return marts.daily_category_sales(clean_transactions(spark, folder))
 
 
@@ -156,30 +176,37 @@ def summary_marts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_top_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten biggest spenders, customers who never bought first."""
     return reports.top_customers(profiles_of(spark, folder))
 
 
 def report_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Every category's revenue, orders, mean order value and discount, top revenue first."""
     return reports.category_revenue(sales_by_category(spark, folder))
 
 
 def report_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten products with the highest revenue."""
     return reports.top_products(product_performance(spark, folder))
 
 
 def report_payment_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each payment method's lines, value and share of all lines, most used first."""
     return reports.payment_share(payment_methods(spark, folder))
 
 
 def report_device_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each device's hits, exact mean response time and share of hits, busiest first."""
     return reports.device_share(clean_weblogs(spark, folder))
 
 
 def report_high_value(spark: SparkSession, folder: str, threshold: float = 50000) -> DataFrame:
+    """Profiles spending strictly more than the threshold, biggest first."""
     return reports.high_value(profiles_of(spark, folder), threshold)
 
 
 def report_most_engaged(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten profiles with most reviews plus posts."""
     return reports.most_engaged(profiles_of(spark, folder))
 
 
@@ -195,6 +222,7 @@ def single_file_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warehouse_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Summary rows that break their warehouse table's rules."""
     summaries = _summaries(spark, folder)
     parts = [quality.violations(summaries[t.name], t) for t in SUMMARY_TABLES]
     out = parts[0]
@@ -225,6 +253,7 @@ def warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batch_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean, build profiles and marts from the written clean data, load the warehouse; rows per dataset."""
     layout = jobs.BatchLayout(new_run_dir(spark, "batch_run"))
     wh = Warehouse(database=layout.root.rsplit("/", 1)[-1].replace("-", "_"), root=f"{layout.root}/warehouse")
     return jobs.batch_run(spark, folder, layout, wh)
@@ -256,18 +285,22 @@ def _live_table(spark: SparkSession, folder: str, feed: str) -> DataFrame:
 
 
 def live_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """The live order table after ingesting every transaction message."""
     return _live_table(spark, folder, "transactions")
 
 
 def live_weblogs(spark: SparkSession, folder: str) -> DataFrame:
+    """The live web hit table after ingesting every web log message."""
     return _live_table(spark, folder, "weblogs")
 
 
 def live_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """The live review table after ingesting every review message."""
     return _live_table(spark, folder, "reviews")
 
 
 def live_social(spark: SparkSession, folder: str) -> DataFrame:
+    """The live social table after ingesting every social message."""
     return _live_table(spark, folder, "social")
 
 
@@ -275,11 +308,13 @@ ALL_FEEDS = ["transactions", "weblogs", "reviews", "social"]
 
 
 def live_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the four live ingests to completion; accepted, inserted and rejected per feed."""
     store = run_live_ingest(spark, folder, ALL_FEEDS)
     return live.ingest_counts(spark, store, [LIVE[f] for f in ALL_FEEDS])
 
 
 def stream_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the four live ingests; every rejected message with its position and reason."""
     store = run_live_ingest(spark, folder, ALL_FEEDS)
     parts = [live.read_rejects(spark, store, LIVE[f]) for f in ALL_FEEDS]
     out = parts[0]
@@ -289,22 +324,27 @@ def stream_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_live_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most recently ingested live orders."""
     return reports.live_feed(live_transactions(spark, folder))
 
 
 def report_live_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed live orders and exact revenue per category, top revenue first."""
     return reports.live_revenue(live_transactions(spark, folder))
 
 
 def report_live_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Live posts per sentiment with their percentage share."""
     return reports.live_sentiment(live_social(spark, folder))
 
 
 def live_device_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Live web hits per device with exact mean response time and server-error share."""
     return reports.live_device_traffic(live_weblogs(spark, folder))
 
 
 def stream_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Land every raw topic message once by topic and day; the landed rows."""
     root = new_run_dir(spark, "landing")
     q = start_landing(_topic_stream(spark, folder), f"{root}/landed", f"{root}/checkpoint")
     q.awaitTermination()

@@ -17,3 +17,10 @@ def test_writes_a_result(spark, sf0001, tmp_path):
     out = str(tmp_path / "sales")
     assert main(["sales_by_category", sf0001, "--out", out, "--format", "csv"]) == 0
     assert spark.read.option("header", "true").csv(out).count() > 0
+
+
+def test_list_describes_every_query(capsys):
+    assert main(["--list"]) == 0
+    lines = capsys.readouterr().out.splitlines()
+    assert len(lines) == len(available())
+    assert all(len(line.split(None, 1)) == 2 for line in lines)
