@@ -346,3 +346,22 @@ def test_validation_matches_a_python_checker(spark, feed):
                     assert got == float(given)
                 else:
                     assert got == given
+
+
+def test_live_feed_is_the_latest_arrivals(spark, sf001, tmp_path):
+    from shoplens.operators import reports
+
+    folder = str(tmp_path / "topic_files")
+    _split_by_time(spark, f"{sf001}/topic_messages.parquet", folder, 3)
+    store = live.LiveStore(str(tmp_path / "tables"))
+    ticks = itertools.count()
+
+    def clock():
+        return dt.datetime(2027, 1, 1) + dt.timedelta(minutes=next(ticks))
+
+    stream = read_topic_files(spark, folder, max_files_per_trigger=1)
+    live.start_ingest(stream, LIVE["transactions"], store, str(tmp_path / "ck"), clock=clock).awaitTermination()
+    table = live.read_live_table(spark, store, LIVE["transactions"])
+    got = [r["transaction_id"] for r in reports.live_feed(table).collect()]
+    everything = sorted(table.collect(), key=lambda r: (-r["ingested_at"].timestamp(), r["transaction_id"]))
+    assert got == [r["transaction_id"] for r in everything[:10]]
