@@ -10,7 +10,7 @@ micro-batch is handled as a batch job (``foreachBatch``):
    column) and semi-joined to the batch keys, broadcast when the batch holds
    few enough records, then the batch is anti-joined to those matches;
 4. write the new rows, the rejects and the batch's counts into partitions
-   named by writer and batch id, replacing those partitions only. A replayed
+   named by query id and batch id, replacing those partitions only. A replayed
    batch rewrites its own partitions, which step 3 leaves out, so it adds
    nothing; a restart resumes from the checkpoint.
 
@@ -20,6 +20,7 @@ Stored rows never change; ``ingested_at`` is one stamp per micro-batch.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -153,14 +154,6 @@ def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-def writer_id(spark: SparkSession, checkpoint: str) -> str:
-    """Identity of a checkpoint, kept inside it, so batch ids of a new checkpoint never clash."""
-    path = f"{checkpoint}/writer_id"
-    fresh = uuid.uuid4().hex[:16]
-    spark.createDataFrame([(fresh,)], "value string").coalesce(1).write.mode("ignore").text(path)
-    return spark.read.text(path).first()["value"]
-
-
 def start_ingest(stream: DataFrame, spec: LiveSpec, store: LiveStore, checkpoint: str,
                  trigger: dict | None = None,
                  clock: Callable[[], dt.datetime] | None = None) -> StreamingQuery:
@@ -171,21 +164,30 @@ def start_ingest(stream: DataFrame, spec: LiveSpec, store: LiveStore, checkpoint
     ``{"availableNow": True}`` or ``{"processingTime": "5 seconds"}``; bound
     the records per micro-batch on the source. ``clock`` gives the stamp of
     each micro-batch (UTC wall-clock time by default).
+
+    Batches are tagged with the query's id, which Spark keeps in the
+    checkpoint: a restart reuses it, a new checkpoint gets a new one, so batch
+    ids of different checkpoints never clash.
     """
     spark = stream.sparkSession
     ensure_store(spark, store, spec)
-    ident = writer_id(spark, checkpoint)
     now = clock or utc_now
+    started = threading.Event()
+    ident: dict[str, str] = {}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        insert_batch(batch, spec, store, f"{ident}-{batch_id:012d}", now(), ensure=False)
-
-    return (stream.filter(F.col("topic") == spec.topic)
-            .writeStream.queryName(f"ingest_{spec.feed}_{ident}")
-            .foreachBatch(handle)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True}))
-            .start())
+        started.wait()
+        insert_batch(batch, spec, store, f"{ident['id']}-{batch_id:012d}", now(), ensure=False)
+
+    query = (stream.filter(F.col("topic") == spec.topic)
+             .writeStream.queryName(f"ingest_{spec.feed}_{uuid.uuid4().hex[:8]}")
+             .foreachBatch(handle)
+             .option("checkpointLocation", checkpoint)
+             .trigger(**(trigger or {"availableNow": True}))
+             .start())
+    ident["id"] = query.id.replace("-", "")
+    started.set()
+    return query
 
 
 def ingest_counts(spark: SparkSession, store: LiveStore, specs: list[LiveSpec]) -> DataFrame:

@@ -99,10 +99,14 @@ def test_restart_and_new_checkpoint_add_nothing(spark, sf001, tmp_path):
     def source():
         return read_topic_files(spark, sf001, file_glob="topic_messages.parquet")
 
-    live.start_ingest(source(), spec, store, str(tmp_path / "ck")).awaitTermination()
+    q1 = live.start_ingest(source(), spec, store, str(tmp_path / "ck"))
+    q1.awaitTermination()
     first = sorted(tuple(r) for r in live.read_live_table(spark, store, spec).collect())
-    live.start_ingest(source(), spec, store, str(tmp_path / "ck")).awaitTermination()
-    live.start_ingest(source(), spec, store, str(tmp_path / "ck2")).awaitTermination()
+    q2 = live.start_ingest(source(), spec, store, str(tmp_path / "ck"))
+    q2.awaitTermination()
+    q3 = live.start_ingest(source(), spec, store, str(tmp_path / "ck2"))
+    q3.awaitTermination()
+    assert q1.id == q2.id != q3.id
     again = sorted(tuple(r) for r in live.read_live_table(spark, store, spec).collect())
     assert again == first
     inserted = [r["inserted"] for r in live.read_counts(spark, store, spec).collect()]
