@@ -9,7 +9,7 @@ from shoplens.functions.exact import (
     percent_of,
     rounded_ratio,
 )
-from shoplens.functions.ranking import share_of_total, top_k
+from shoplens.functions.ranking import preview, share_of_total, top_k
 from shoplens.functions.scalars import (
     line_total,
     parse_event_time,
@@ -19,5 +19,5 @@ from shoplens.functions.scalars import (
 
 __all__ = [
     "exact_mean", "integral", "money", "money_mean", "money_sum", "percent_of", "rounded_ratio",
-    "share_of_total", "top_k", "line_total", "parse_event_time", "rating_band", "trim_spaces",
+    "preview", "share_of_total", "top_k", "line_total", "parse_event_time", "rating_band", "trim_spaces",
 ]

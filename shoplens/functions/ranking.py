@@ -36,3 +36,8 @@ def share_of_total(df: DataFrame, col: str, alias: str, places: int = 2,
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first k rows in the given order; planned as a take-ordered, not a full sort."""
     return df.orderBy(*order).limit(k)
+
+
+def preview(df: DataFrame, n: int = 5) -> DataFrame:
+    """Any n rows, for a look at a result: a limit, with no sort and no full scan."""
+    return df.limit(n)

@@ -86,10 +86,12 @@ def read_live_table(spark: SparkSession, store: LiveStore, spec: LiveSpec) -> Da
 
 
 def read_rejects(spark: SparkSession, store: LiveStore, spec: LiveSpec) -> DataFrame:
+    """Rejected messages of a topic: position, raw text and the failed rule."""
     return _read(spark, store.rejects(spec), REJECT_SCHEMA).drop(BATCH_COLUMN)
 
 
 def read_counts(spark: SparkSession, store: LiveStore, spec: LiveSpec) -> DataFrame:
+    """Accepted, inserted and rejected messages per micro-batch of a topic."""
     return _read(spark, store.counts(spec), COUNT_SCHEMA)
 
 

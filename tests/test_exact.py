@@ -98,3 +98,10 @@ def test_event_time_parse_matches_python(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     for r in df.select("t", parse_event_time("t").alias("ts")).collect():
         assert r["ts"] == _python_event_time(r["t"]), r["t"]
+
+
+def test_preview_takes_a_few_rows(spark):
+    from shoplens.functions import preview
+
+    assert preview(spark.range(100)).count() == 5
+    assert preview(spark.range(3), 10).count() == 3
