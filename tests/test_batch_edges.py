@@ -230,3 +230,40 @@ def test_batch_run_reads_feeds_as_they_land(spark, sf0001, tmp_path):
     from_parquet = jobs.clean_feeds(spark, sf0001, jobs.BatchLayout(str(tmp_path / "a"))).collect()
     from_landed = jobs.clean_feeds(spark, landed, jobs.BatchLayout(str(tmp_path / "b")), AS_LANDED).collect()
     assert sorted(map(tuple, from_parquet)) == sorted(map(tuple, from_landed))
+
+
+# Rows below are generated for the test.
+def test_clean_and_rejected_partition_generated_rows(spark):
+    import random
+
+    rng = random.Random(13)
+
+    def pick(*xs):
+        return rng.choice(xs)
+
+    rows = [(pick(None, f"T{i}"), pick(None, "C", " C ", "  "), "P", "n", pick(None, "Books"),
+             pick(None, -1, 0, 1, 5), 10.0, 0.1, pick(None, float("nan"), -2.0, 0.0, 0.01, 99.5),
+             "upi", pick(None, "completed", " Completed"), "2026-11-01", None, "IN", "Pune")
+            for i in range(2000)]
+    raw = spark.createDataFrame(rows, TRANSACTIONS)
+    clean = cleaning.clean_transactions(raw)
+    rejected = cleaning.rejected_rows(raw, "transactions")
+    assert clean.count() + rejected.count() == raw.count()
+
+    def first_failure(r):
+        if r["transaction_id"] is None:
+            return "transaction_id"
+        if r["customer_id"] is None:
+            return "customer_id"
+        amount = r["total_amount"]
+        if amount is None or math.isnan(amount) or amount <= 0:
+            return "total_amount"
+        if r["quantity"] is None or r["quantity"] <= 0:
+            return "quantity"
+        return None
+
+    from collections import Counter
+
+    want = Counter((r["transaction_id"], first_failure(r)) for r in raw.collect() if first_failure(r))
+    got = Counter((r["transaction_id"], r["reason"]) for r in rejected.collect())
+    assert got == want
