@@ -6,10 +6,12 @@ needs them, ``labels.parquet`` or ``benchmark.parquet`` there.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import language, quality, toxicity
+from shoplens.llm import bpe, decontaminate, language, quality, toxicity
 from shoplens.llm.folds import fold
 
 
@@ -45,3 +47,22 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     found = docs.select("doc_id", held_out.alias("held_out"), toxicity.score(F.col("text"), weights).alias("found"))
     return found.select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.7).cast("int").alias("predicted"),
                         F.col("found.spans").alias("spans"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that stand in ten-word passages of benchmark items, and the items they come from."""
+    docs, benchmark = _table(spark, folder, "documents"), _table(spark, folder, "benchmark")
+    found = docs.select("doc_id", decontaminate.leaks(F.col("text"), benchmark).alias("found"))
+    return found.select(
+        "doc_id", "found.n_words", "found.n_hit", F.size("found.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"),
+        (F.col("found.n_hit") > 0).alias("contaminated"), "found.spans")
+
+
+def token_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document encoded with the many-language byte-level vocabulary, and digests of its ids and of the decoded text."""
+    ranks = bpe.read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    encoded = bpe.encode_documents(_table(spark, folder, "documents").select("doc_id", "text"), ranks)
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+                          F.sha2(F.col("decoded"), 256).alias("decoded_sha256"))
