@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import bpe, decontaminate, language, quality, toxicity
+from shoplens.llm import bpe, decontaminate, language, quality, similar, toxicity
 from shoplens.llm.folds import fold
 
 
@@ -66,3 +66,8 @@ def token_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None
     ids = F.array_join(F.col("ids").cast("array<string>"), ",")
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
                           F.sha2(F.col("decoded"), 256).alias("decoded_sha256"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates of every document: four-word n-grams, similarity 0.85 or more."""
+    return similar.similar_documents(_table(spark, folder, "documents"), words=4, percent=85)
