@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.lineage import saved
+
 
 def _star(edges: DataFrame, *, large: bool) -> DataFrame:
     """Point the larger neighbours of each node (or itself and its smaller ones) at the least of them all."""
@@ -27,7 +29,7 @@ def components(edges: DataFrame) -> DataFrame:
     edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     before = None
     while True:
-        edges = edges.checkpoint()
+        edges = saved(edges)
         digest = F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))
         state = edges.agg(F.count("*"), digest).first()
         if state == before:

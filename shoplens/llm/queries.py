@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import bpe, decontaminate, language, quality, similar, toxicity
+from shoplens.llm import bpe, decontaminate, language, quality, sharding, similar, tokenfiles, toxicity
 from shoplens.llm.folds import fold
+from shoplens.session import new_run_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -71,3 +72,23 @@ def token_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates of every document: four-word n-grams, similarity 0.85 or more."""
     return similar.similar_documents(_table(spark, folder, "documents"), words=4, percent=85)
+
+
+def byte_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in eight shards of equal bytes, with a digest of each text."""
+    docs = _table(spark, folder, "documents").select(
+        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
+        F.crc32(F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("text_crc32"), F.xxhash64("text").alias("text_hash"))
+    return sharding.shard_by_bytes(docs, 8).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def token_files(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Writes the token ids of all documents as files and reads each document's place, length and checksum back."""
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        tokenizer = f.read()
+    path = new_run_dir(spark, "tokens")
+    tokenfiles.write_tokens(_table(spark, folder, "documents"), tokenizer, f"{path}/ids")
+    return tokenfiles.read_tokens(spark.read.parquet(f"{path}/ids")).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

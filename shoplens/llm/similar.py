@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import components
+from shoplens.llm.lineage import saved
 from shoplens.llm.shingles import shingle_sets
 from shoplens.llm.sigtree import spanning_links
 from shoplens.llm.textbytes import mix
@@ -191,13 +192,14 @@ def similar_documents(docs: DataFrame, *, words: int = 5, percent: int = 80, bro
     Null and blank texts link with nothing. Two different sets count as equal only if
     their 64-bit hashes collide.
     """
-    sets = token_sets(docs, words, percent).checkpoint()
+    sets = saved(token_sets(docs, words, percent))
     distinct = sets.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.any_value("size").alias("size"), F.any_value("leading").alias("leading"))
     groups = components(candidate_pairs(distinct, percent))
     sizes = groups.groupBy("root").agg(F.count("*").alias("members"))
-    members = groups.join(sizes, "root").join(sets.select("set_id", "doc_id").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id")), F.col("node") == F.col("set_id")).drop("node").checkpoint()
+    members = groups.join(sizes, "root").join(
+        distinct.select("set_id", "doc_id"), F.col("node") == F.col("set_id")).drop("node")
+    members = saved(members)
     # Few documents have a candidate; while their ids are few enough, the texts need not be shuffled to find them.
     chosen = F.broadcast(members) if members.count() <= broadcast_rows else members
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("text is not null")
@@ -216,12 +218,12 @@ def similar_documents(docs: DataFrame, *, words: int = 5, percent: int = 80, bro
 
 def _large_groups(rows: DataFrame, percent: int) -> DataFrame:
     """Links in groups of more than ``GROUP`` sets; every set meets one hub, and what is left over meets all."""
-    rows = rows.checkpoint()
+    rows = saved(rows)
     part = F.pmod(F.xxhash64("set_id"), F.ceil(F.col("members") / GROUP)).cast("int")
     hub = F.col("set_id") == F.col("root")
     parts = F.when(hub, F.sequence(F.lit(0), F.ceil(F.col("members") / GROUP).cast("int") - 1)).otherwise(F.array(part))
-    first = _links(rows.withColumn("part", F.explode(parts)).select(
-        F.struct("root", F.lit(0), "part").alias("key"), hub.alias("asked"), "set_id", "grams"), percent).checkpoint()
+    first = saved(_links(rows.withColumn("part", F.explode(parts)).select(
+        F.struct("root", F.lit(0), "part").alias("key"), hub.alias("asked"), "set_id", "grams"), percent))
     left = rows.where(~hub).join(first.select(F.col("b").alias("set_id")), "set_id", "left_anti")
     counts = left.groupBy("root").agg(F.ceil(F.count("*") * 2 / GROUP).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64(F.lit("block"), "set_id"), F.col("blocks")).cast("int")
