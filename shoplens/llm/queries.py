@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import bpe, decontaminate, language, quality, sharding, similar, tokenfiles, toxicity
+from shoplens.llm import bpe, decontaminate, fingerprint, language, licences, quality, sharding, similar, tokenfiles, toxicity
 from shoplens.llm.folds import fold
 from shoplens.session import new_run_dir
 
@@ -92,3 +92,30 @@ def token_files(spark: SparkSession, folder: str, tokenizer_dir: str | None = No
     tokenfiles.write_tokens(_table(spark, folder, "documents"), tokenizer, f"{path}/ids")
     return tokenfiles.read_tokens(spark.read.parquet(f"{path}/ids")).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of every document, of the same text with its last third replaced, and how alike they are.
+
+    The replacement is the beginning of the next document by descending id, so
+    near_edited shows what survives an edit and near_next what unrelated texts score.
+    """
+    docs = _table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rare = fingerprint.rarity(docs)
+    docs = docs.withColumn("fingerprint", fingerprint.fingerprint(F.col("text"), rare))
+    rows = fingerprint.with_following(docs, ["text", "fingerprint"]).withColumn("n_chars", F.length("text").cast("long"))
+    cut = F.floor(F.col("n_chars") / 3).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - cut), F.substring("following.text", F.lit(1), cut))
+    rows = rows.select("doc_id", "n_chars", edited.alias("edited"), "fingerprint", F.col("following.fingerprint").alias("next"))
+    rows = rows.withColumn("edited_fingerprint", fingerprint.fingerprint(F.col("edited"), rare))
+    return rows.select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
+        fingerprint.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+        fingerprint.likeness(F.col("fingerprint"), F.col("next")).alias("near_next"))
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence notices in every document: how many lines, which licences, and each match."""
+    found = _table(spark, folder, "documents").select("doc_id", licences.licences(F.col("text")).alias("notices"))
+    names = F.array_sort(F.array_distinct(F.transform("notices", lambda n: n["licence"])))
+    return found.select("doc_id", F.size("notices").cast("long").alias("n_notices"), names.alias("licences"), "notices")
