@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-LIMIT = 400_000
+LIMIT = 1_000_000
 
 
 class PieceTable:
-    """Maps pieces of text to their ids as little-endian 32-bit bytes; emptied whenever it is full.
+    """Maps pieces of text to their ids as little-endian 32-bit bytes; when full it keeps what the latest texts use.
 
     ``encode`` gives the ids of many strings at once, each on its own.
     """
@@ -23,9 +23,10 @@ class PieceTable:
         self._known: dict[str, bytes | None] = {}
 
     def _learn(self, pieces: Iterable[str]) -> None:
+        used = dict.fromkeys(pieces)
         if len(self._known) > self._limit:
-            self._known = {}
-        new = [p for p in dict.fromkeys(pieces) if p not in self._known]
+            self._known = {p: self._known[p] for p in used if p in self._known}
+        new = [p for p in used if p not in self._known]
         # A piece that is empty or has white space at an edge stood beside more than one space.
         plain = [p for p in new if p and not p[0].isspace() and not p[-1].isspace()]
         self._known.update(dict.fromkeys(new))

@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
-from shoplens.llm.bpe import text_runs
+from shoplens.llm.bpe import BATCH_CHARS, text_runs
 from shoplens.llm.pieces import PieceTable
 
 BLOCK = 64
@@ -66,23 +66,44 @@ def read(levels: Levels, start: int, end: int) -> np.ndarray:
     return ids
 
 
+def _split(encodings: list[Encoding], line_break: list[int]) -> Iterator[bytes]:
+    for encoding in encodings:
+        ids = np.array(encoding.ids, "<u4")
+        data, start = ids.tobytes(), 0
+        for end in (4 * np.flatnonzero(ids == line_break[0])).tolist():
+            yield data[start:end]
+            start = end + 4
+        yield data[start:]
+
+
 @lru_cache(maxsize=1)
 def _worker_table(tokenizer: str) -> PieceTable:
     """The piece table of a serialised tokenizer, kept by a worker from one task to the next."""
     loaded = Tokenizer.from_str(tokenizer)
     loaded.encode_special_tokens = True
 
+    line_break = loaded.encode("\n", add_special_tokens=False).ids
+
     def encode(texts: list[str]) -> Iterator[bytes]:
-        return (np.array(e.ids, "<u4").tobytes() for e in loaded.encode_batch_fast(texts, add_special_tokens=False))
+        # Words between line breaks are encoded as if alone, so thousands go through in one call.
+        joined = [len(line_break) == 1 and "\n" not in t and t.strip() == t.removeprefix(" ") != "" for t in texts]
+        words = [t for t, j in zip(texts, joined) if j]
+        lists = ["\n".join(words[i:i + 4000]) for i in range(0, len(words), 4000)]
+        many = iter(_split(loaded.encode_batch_fast(lists, add_special_tokens=False), line_break))
+        alone = iter(loaded.encode_batch_fast([t for t, j in zip(texts, joined) if not j], add_special_tokens=False))
+        return (next(many) if j else np.array(next(alone).ids, "<u4").tobytes() for j in joined)
 
     return PieceTable(encode)
 
 
-def write_tokens(docs: DataFrame, tokenizer: str, path: str, *, end_id: int = 0) -> None:
+def write_tokens(docs: DataFrame, tokenizer: str, path: str, *, end_id: int = 0,
+                 segment_ids: int = SEGMENT_IDS, run_chars: int = BATCH_CHARS) -> None:
     """Write the ids of all texts, each followed by ``end_id``, to ``path`` in ascending doc_id order.
 
     ``tokenizer`` is the content of a tokenizer file. Null texts are empty; rows without
-    an id come first; rows with the same id are ordered by their text's hash. ``path`` must not exist yet.
+    an id come first; rows with the same id are ordered by their text's hash.
+    A segment ends after the document that brings it to ``segment_ids``; ``run_chars`` characters are
+    tokenised at a time. ``path`` must not exist yet.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
@@ -101,12 +122,12 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, *, end_id: int = 0)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             ids = iter(batch.column(0).to_pylist())
-            for run in text_runs(batch.column(1)):
-                for name, e in zip(ids, table.encode(run)) if run else ():
+            for run in text_runs(batch.column(1), run_chars):
+                for e, name in zip(table.encode(run), ids) if run else ():
                     names.append(name)
                     encoded.append(e + end)
                     size += len(encoded[-1]) // 4
-                    if size >= SEGMENT_IDS:
+                    if size >= segment_ids:
                         yield row()
                         names, encoded, size, segment = [], [], 0, segment + 1
         if names:
