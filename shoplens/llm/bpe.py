@@ -25,7 +25,7 @@ from shoplens.llm.pieces import PieceTable
 
 # The split pattern that comes with the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BATCH_CHARS = 4_000_000
+BATCH_CHARS = 1_000_000
 NONE = 1 << 40
 Ranks = dict[bytes, int]
 
@@ -148,8 +148,8 @@ def decode(ids: Column, ranks: Ranks) -> Column:
         tokens = dict(zip(shared.value.values(), shared.value))
         table = np.array([tokens.get(i, b"") for i in range(max(tokens, default=0) + 1)], object)
         for column in columns:
-            bounds, values = column.offsets.to_numpy(), table[column.values.to_numpy()]
-            yield pa.array([b"".join(values[a:b].tolist()) for a, b in zip(bounds[:-1], bounds[1:])], pa.binary(),
+            bounds, values = column.offsets.to_numpy(), column.values.to_numpy()
+            yield pa.array([b"".join(table[values[a:b]].tolist()) for a, b in zip(bounds[:-1], bounds[1:])], pa.binary(),
                            mask=column.is_null().to_numpy(zero_copy_only=False))
 
     return text(ids)
