@@ -11,15 +11,17 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds, F.lit(0)).cast("int")
 
 
-def class_sample(labelled: DataFrame, label: str, per_class: int) -> DataFrame:
+def class_sample(labelled: DataFrame, label: str, per_class: int, most: int = 6000) -> DataFrame:
     """About ``per_class`` rows of each class (all of a smaller one), chosen by a hash of doc_id.
 
+    With many classes the sample stays at about ``most`` rows in all.
     ``labelled`` has doc_id and the label; rows with a null label are left out.
     The shares come from exact class counts, one small row per class. ``weight``
     says how many rows of its class each sampled row stands for.
     """
     labelled = labelled.where(F.col(label).isNotNull())
     counts = labelled.groupBy(label).count()
+    per_class = min(per_class, most / max(1, counts.count()))
     share = F.least(F.lit(1.0), F.lit(float(per_class)) / F.col("count"))
     picked = labelled.join(counts.select(label, share.alias("share")), label)
     draw = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1 << 30)) / float(1 << 30)

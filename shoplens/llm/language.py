@@ -112,17 +112,17 @@ def calibrate(scores: np.ndarray, y: np.ndarray) -> float:
     return float(grid[int(np.argmin(loss))])
 
 
-def train(docs: DataFrame, *, per_language: int = 800, longest: int = 20_000) -> LanguageModel:
+def train(docs: DataFrame, *, per_language: int = 600, longest: int = 20_000) -> LanguageModel:
     """Learn from the texts and non-null ``lang`` values of ``docs``.
 
     Document frequencies cover every row. The weights are fitted on at most about
-    ``per_language`` texts of each language, none over ``longest`` characters; a
+    ``per_language`` texts of each language and 3,000 in all, none over ``longest`` characters; a
     fifth of them is kept back for the temperature. Without any labelled text the
     model knows no language and predicts ``und``.
     """
     docs = docs.select("doc_id", "text", "lang")
     short = docs.where(F.length("text").between(1, longest))
-    sample = class_sample(short, "lang", per_language).select("text", "lang").toArrow()
+    sample = class_sample(short, "lang", per_language, most=3000).select("text", "lang").toArrow()
     idf = inverse_frequencies(docs.where(F.col("lang").isNotNull()))
     languages = sorted(set(sample["lang"].to_pylist()))
     if not languages:

@@ -7,6 +7,10 @@ lines meet no template at all. Everything is one column expression: nothing is s
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,16 +45,30 @@ def word_pairs(line: Column) -> Column:
     return F.array_distinct(F.transform(pairs, lambda p: F.concat_ws(" ", p["a"], p["b"])))
 
 
+def probe_words(templates: list[tuple[str, str]], threshold: float) -> list[str]:
+    """Words of which any text with a notice must contain at least one.
+
+    A line that is alike enough lacks less than a certain number of a template's pairs.
+    Of that many pairs it therefore has one, and with it the longer word of the pair.
+    """
+    found = set()
+    for _, notice in templates:
+        words = re.findall(r"[^\W_]+", notice.lower())
+        pairs = sorted({(max(pair, key=len), pair) for pair in zip(words, words[1:])}, key=lambda p: (-len(p[0]), p))
+        lacking = int((1 - threshold / (2 - threshold)) * len(pairs) + 1e-9)
+        found |= {word for word, _ in pairs[:lacking + 1]}
+    return sorted(w for w in found if not any(other in w for other in found - {w}))
+
+
 def licences(text: Column, *, threshold: float = 0.9, templates: list[tuple[str, str]] = TEMPLATES) -> Column:
     """An array of (line, licence, dice) for each line of the whole text that is like a template, best first on ties by name.
 
     ``line`` counts from 1. Null texts and texts without a notice give an empty array.
     """
     known = F.array(*[F.struct(F.lit(name).alias("licence"), word_pairs(F.lit(notice)).alias("pairs")) for name, notice in templates])
-    longest = max(len(notice) for _, notice in templates)
-    # Cheap bound first: pairs within the size ratio need at least two letters and at most a few times the longest notice.
-    lines = F.transform(F.split(F.coalesce(text, F.lit("")), r"\R"), lambda line, i: F.struct((i + 1).alias("line"), line.alias("text")))
-    lines = F.filter(lines, lambda s: F.length(s["text"]).between(3, 4 * longest))
+    lowered = F.lower(text)
+    possible = reduce(or_, [F.contains(lowered, F.lit(word)) for word in probe_words(templates, threshold)])
+    lines = F.transform(F.split(text, r"\R"), lambda line, i: F.struct((i + 1).alias("line"), line.alias("text")))
 
     def matches(line: Column) -> Column:
         pairs = word_pairs(line["text"])
@@ -66,4 +84,5 @@ def licences(text: Column, *, threshold: float = 0.9, templates: list[tuple[str,
         top = F.array_max(scored)
         return F.struct(line["line"].alias("line"), top["licence"].alias("licence"), top["dice"].alias("dice"))
 
-    return F.filter(F.transform(F.transform(lines, matches), best), lambda m: m["dice"] >= threshold)
+    found = F.filter(F.transform(F.transform(lines, matches), best), lambda m: m["dice"] >= threshold)
+    return F.when(possible, found).otherwise(F.array().cast("array<struct<line: int, licence: string, dice: double>>"))
