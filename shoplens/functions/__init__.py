@@ -5,7 +5,9 @@ from shoplens.functions.exact import (
     integral,
     money,
     money_mean,
+    money_per,
     money_sum,
+    money_total,
     percent_of,
     rounded_ratio,
 )
@@ -18,6 +20,6 @@ from shoplens.functions.scalars import (
 )
 
 __all__ = [
-    "exact_mean", "integral", "money", "money_mean", "money_sum", "percent_of", "rounded_ratio",
+    "exact_mean", "integral", "money", "money_mean", "money_per", "money_sum", "money_total", "percent_of", "rounded_ratio",
     "preview", "share_of_total", "top_k", "line_total", "parse_event_time", "rating_band", "trim_spaces",
 ]

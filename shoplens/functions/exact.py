@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(18,2)"
-PRICE = "decimal(24,8)"
+TOO_LARGE = 9.99e15
 DISCOUNT = "decimal(18,10)"
 
 
@@ -20,8 +20,8 @@ def _col(c: str | Column) -> Column:
 
 
 def money(c: str | Column) -> Column:
-    """A double amount as an exact 2-decimal value (its shortest text, rounded half up)."""
-    return _col(c).cast(MONEY)
+    """A double amount as an exact 2-decimal value (its shortest text, rounded half up); NULL from 10^16 on."""
+    return _col(c).try_cast(MONEY)
 
 
 def money_sum(c: str | Column) -> Column:
@@ -29,6 +29,22 @@ def money_sum(c: str | Column) -> Column:
     return F.sum(money(c))
 
 
+def _beyond_money(c: str | Column) -> Column:
+    """Whether a group has an amount too large for an exact sum. A double that large has no cents to lose."""
+    return F.max(F.abs(_col(c))) >= F.lit(TOO_LARGE)
+
+
+def money_total(c: str | Column) -> Column:
+    """Sum of amounts as a double, exact to 2 places; a plain sum where an amount is infinite or 10^16 or more."""
+    return F.when(_beyond_money(c), F.sum(_col(c))).otherwise(F.round(money_sum(c), 2).cast("double"))
+
+
+def money_per(c: str | Column, count: Column) -> Column:
+    """Sum of amounts over ``count`` as a double, exact to 2 places; a plain quotient where money_total is a plain sum."""
+    plain = F.try_divide(F.sum(_col(c)), count.cast("double"))
+    return F.when(_beyond_money(c), plain).otherwise(rounded_ratio(money_sum(c), count, 2))
+
+
 def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column:
     """numerator / denominator, exact, rounded half away from zero; NULL when dividing by 0.
 

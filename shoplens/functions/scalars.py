@@ -5,13 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shoplens.functions.exact import DISCOUNT, PRICE
-
 # Accepted event-time text: date, then 'T' or one space, then a time with an
 # optional fraction of 1 to 6 digits. Anything else parses to NULL.
-EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 # The stricter form carried by live messages: 'T' separator only.
-ISO_T_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+ISO_T_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 
 def trim_spaces(col: str | Column) -> Column:
@@ -34,12 +32,16 @@ def line_total(quantity: str = "quantity", unit_price: str = "unit_price",
     """quantity * unit_price * (1 - discount_pct), exact in decimals, rounded half up to 2 places.
 
     Each double is taken as its shortest decimal text; NULL when an input is
-    null, NaN or infinite (those do not cast to a decimal).
+    null, NaN or infinite. The decimal types hold prices below 10^10 and both
+    doubles to 7 places, so that the whole product fits 38 digits and is rounded
+    once; inputs outside them are multiplied as doubles.
     """
-    q = F.col(quantity).try_cast("decimal(10,0)")
-    p = F.col(unit_price).try_cast(PRICE)
-    d = F.col(discount_pct).try_cast(DISCOUNT)
-    return F.round(q * p * (F.lit(1) - d), 2).cast("double")
+    q, price, discount = F.col(quantity), F.col(unit_price), F.col(discount_pct)
+    p, d = price.try_cast("decimal(17,7)"), discount.try_cast("decimal(8,7)")
+    fits = (p.cast("double") == price) & (d.cast("double") == discount)
+    exact = F.round(q.cast("decimal(10,0)") * p * (F.lit(1) - d), 2).cast("double")
+    finite = (F.abs(price) < float("inf")) & (F.abs(discount) < float("inf"))
+    return F.when(finite, F.when(fits, exact).otherwise(F.round(q * price * (1 - discount), 2)))
 
 
 def rating_band(rating: str = "rating") -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.exact import DISCOUNT, exact_mean, integral, money_sum, rounded_ratio
+from shoplens.functions.exact import DISCOUNT, exact_mean, integral, money_per, money_total, rounded_ratio
 from shoplens.functions.scalars import parse_event_time
 
 
@@ -23,8 +23,8 @@ def sales_by_category(transactions: DataFrame) -> DataFrame:
     """Order lines, exact revenue, mean order value and mean discount per category, top revenue first."""
     return (transactions.groupBy("category").agg(
         rows().alias("total_orders"),
-        F.round(money_sum("total_amount"), 2).cast("double").alias("total_revenue"),
-        rounded_ratio(money_sum("total_amount"), rows(), 2).alias("avg_order_value"),
+        money_total("total_amount").alias("total_revenue"),
+        money_per("total_amount", rows()).alias("avg_order_value"),
         exact_mean("discount_pct", places=4, scale_type=DISCOUNT).alias("avg_discount"),
     ).orderBy(F.col("total_revenue").desc()))
 
@@ -33,7 +33,7 @@ def product_sales(transactions: DataFrame) -> DataFrame:
     """Order lines (not units) and exact revenue per product."""
     return transactions.groupBy("product_id").agg(
         rows().alias("total_sold"),
-        F.round(money_sum("total_amount"), 2).cast("double").alias("total_revenue"),
+        money_total("total_amount").alias("total_revenue"),
     )
 
 
@@ -58,7 +58,7 @@ def payment_methods(transactions: DataFrame) -> DataFrame:
     """Order lines and exact value per payment method, most used first."""
     return (transactions.groupBy("payment_method").agg(
         rows().alias("total_transactions"),
-        F.round(money_sum("total_amount"), 2).cast("double").alias("total_value"),
+        money_total("total_amount").alias("total_value"),
     ).orderBy(F.col("total_transactions").desc()))
 
 
@@ -90,6 +90,6 @@ def daily_category_sales(transactions: DataFrame) -> DataFrame:
     day = F.to_date(parse_event_time("order_date"))
     return (transactions.groupBy(day.alias("order_day"), "category").agg(
         rows().alias("total_orders"),
-        F.round(money_sum("total_amount"), 2).cast("double").alias("total_revenue"))
+        money_total("total_amount").alias("total_revenue"))
         .orderBy(F.col("order_day").asc_nulls_first(), F.col("total_revenue").desc(),
                  F.col("category").asc_nulls_first()))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.exact import exact_mean, integral, money_sum, rounded_ratio
+from shoplens.functions.exact import exact_mean, integral, money_per, money_total, rounded_ratio
 
 KEY = "customer_id"
 
@@ -32,8 +32,8 @@ def customer_orders(transactions: DataFrame) -> DataFrame:
     """Order lines, exact total and mean spend, largest line and distinct categories per buyer."""
     return transactions.groupBy(KEY).agg(
         F.count(F.lit(1)).alias("total_orders"),
-        F.round(money_sum("total_amount"), 2).cast("double").alias("total_spent"),
-        rounded_ratio(money_sum("total_amount"), F.count(F.lit(1)), 2).alias("avg_order_value"),
+        money_total("total_amount").alias("total_spent"),
+        money_per("total_amount", F.count(F.lit(1))).alias("avg_order_value"),
         F.max("total_amount").alias("max_order_value"),
         F.count_distinct("category").alias("categories_purchased"),
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.exact import integral, money_sum, rounded_ratio
+from shoplens.functions.exact import integral, money_total, rounded_ratio
 from shoplens.functions.ranking import share_of_total, top_k
 from shoplens.operators.marts import device_traffic_stats
 
@@ -86,7 +86,7 @@ def live_revenue(live_transactions: DataFrame) -> DataFrame:
     return (live_transactions.filter(F.col("status") == "completed")
             .groupBy("category").agg(
                 F.count(F.lit(1)).alias("live_orders"),
-                F.round(money_sum("total_amount"), 2).cast("double").alias("live_revenue"))
+                money_total("total_amount").alias("live_revenue"))
             .orderBy(F.col("live_revenue").desc_nulls_first(), F.col("category").asc()))
 
 

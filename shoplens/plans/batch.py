@@ -10,6 +10,7 @@ gathered with observed metrics during the writes, not by extra passes.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -55,15 +56,15 @@ def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
 
 
 def clean_feeds(spark: SparkSession, raw_folder: str, layout: BatchLayout,
-                formats: dict[str, str] | None = None) -> DataFrame:
-    """Clean the four raw feeds into Parquet datasets; (feed, raw_rows, clean_rows).
+                formats: dict[str, str] | None = None, feeds: Sequence[str] = FEED_ORDER) -> DataFrame:
+    """Clean the raw feeds, all four unless named, into Parquet datasets; (feed, raw_rows, clean_rows).
 
     ``formats`` gives each feed's raw format ('parquet' by default; use
     ``AS_LANDED`` for JSON lines and the CSV export).
     """
     formats = formats or {}
     rows = []
-    for feed in FEED_ORDER:
+    for feed in feeds:
         raw, raw_obs = _counted(raw_feed(spark, raw_folder, feed, formats.get(feed, "parquet")), f"raw_{feed}")
         clean, clean_obs = _counted(cleaning.CLEANERS[feed](raw), f"clean_{feed}")
         write_parquet(clean, layout.clean(feed))

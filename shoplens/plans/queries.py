@@ -168,7 +168,7 @@ def daily_category_sales(spark: SparkSession, folder: str) -> DataFrame:
 def summary_marts(spark: SparkSession, folder: str) -> DataFrame:
     """The mart job: clean, write, then build and export the four marts from the written data."""
     layout = jobs.BatchLayout(new_run_dir(spark, "summary_marts"))
-    jobs.clean_feeds(spark, folder, layout)
+    jobs.clean_feeds(spark, folder, layout, feeds=["weblogs", "transactions", "reviews"])
     return jobs.build_marts(spark, layout)
 
 
@@ -263,7 +263,8 @@ def batch_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _topic_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return read_topic_files(spark, folder, file_glob="topic_messages.parquet")
+    # As a pattern the path may be one file or a folder of part files; a stream takes a plain path for a folder only.
+    return read_topic_files(spark, f"{folder}/topic_messages.parque[t]")
 
 
 def run_live_ingest(spark: SparkSession, folder: str, feeds: list[str],

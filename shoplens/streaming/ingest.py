@@ -101,10 +101,10 @@ def _replace_partition(df: DataFrame, path: str) -> None:
 
 
 def insert_batch(batch: DataFrame, spec: LiveSpec, store: LiveStore, batch_tag: str,
-                 ingested_at: dt.datetime, broadcast_limit: int = 2_000_000,
-                 ensure: bool = True) -> dict[str, int]:
+                 ingested_at: dt.datetime, ensure: bool = True) -> dict[str, int]:
     """Store one micro-batch of a topic; returns its accepted, inserted and rejected counts.
 
+    A replayed batch, known by its tag, keeps the arrival stamp of its stored rows.
     Counts are observed metrics of the two writes, so they cost no extra pass.
     """
     spark = batch.sparkSession
@@ -128,15 +128,14 @@ def insert_batch(batch: DataFrame, spec: LiveSpec, store: LiveStore, batch_tag:
                     .agg(F.min(F.struct("broker_timestamp", "partition", "offset", *payload)).alias("r"))
                     .select(*[F.col(f"r.{c}").alias(c) for c in payload]))
         batch_keys = earliest.select(spec.key)
-        if accepted <= broadcast_limit:
-            batch_keys = F.broadcast(batch_keys)
-        stored = (_read(spark, store.table(spec), table_schema(spec))
-                  .filter(F.col(BATCH_COLUMN) != batch_tag)
+        table = _read(spark, store.table(spec), table_schema(spec))
+        stamp = table.filter(F.col(BATCH_COLUMN) == batch_tag).agg(F.min("ingested_at")).first()[0] or ingested_at
+        stored = (table.filter(F.col(BATCH_COLUMN) != batch_tag)
                   .select(spec.key)
                   .join(batch_keys, spec.key, "left_semi"))
         written = Observation(f"inserted_{spec.feed}_{batch_tag}")
         new_rows = (earliest.join(stored, spec.key, "left_anti")
-                    .withColumn("ingested_at", F.lit(ingested_at.isoformat(sep=" ")).cast("timestamp_ntz"))
+                    .withColumn("ingested_at", F.lit(stamp.isoformat(sep=" ")).cast("timestamp_ntz"))
                     .withColumn(BATCH_COLUMN, F.lit(batch_tag))
                     .observe(written, F.count(F.lit(1)).alias("rows")))
         _replace_partition(new_rows, store.table(spec))

@@ -164,9 +164,11 @@ def test_replayed_batch_adds_nothing(spark, tmp_path):
     store = live.LiveStore(str(tmp_path / "tables"))
     batch = _messages(spark, [_txn(transaction_id="A"), _txn(transaction_id="B")])
     live.insert_batch(batch, spec, store, "w-1", dt.datetime(2027, 1, 1))
+    first = sorted(live.read_live_table(spark, store, spec).collect())
     again = live.insert_batch(batch, spec, store, "w-1", dt.datetime(2027, 1, 2))
     assert again["inserted"] == 2
-    assert live.read_live_table(spark, store, spec).count() == 2
+    assert sorted(live.read_live_table(spark, store, spec).collect()) == first
+    assert {r["ingested_at"] for r in first} == {dt.datetime(2027, 1, 1)}
     later = live.insert_batch(batch, spec, store, "w-2", dt.datetime(2027, 1, 3))
     assert later["inserted"] == 0
     assert live.read_live_table(spark, store, spec).count() == 2
