@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import base64
 import heapq
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.pieces import PieceTable
+from shoplens.llm.pieces import LIMIT, PieceTable
 
 # The split pattern that comes with the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -36,71 +35,102 @@ def read_ranks(path: str) -> Ranks:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines) if token}
 
 
-def replay(words: list[bytes], ranks: Ranks) -> list[list[int]]:
-    """The ids of each distinct word, as if each were merged alone, lowest rank and leftmost place first."""
-    ids: list[list[int]] = [[ranks[w]] if w in ranks else [] for w in words]
-    tokens: list[bytes] = []
-    ahead: list[int] = []
-    behind: list[int] = []
-    owner: list[int] = []
-    for i, word in enumerate(words):
-        if not ids[i]:
-            at = len(tokens)
-            tokens += [word[j:j + 1] for j in range(len(word))]
-            owner += [i] * len(word)
-            behind += [-1, *range(at, len(tokens) - 1)]
-            ahead += [*range(at + 1, len(tokens)), -1]
-    places: dict[int, list[int]] = defaultdict(list)
-    queue: list[int] = []
-
-    def index(left: int) -> int:
-        right = ahead[left]
-        rank = ranks.get(tokens[left] + tokens[right], NONE) if right >= 0 else NONE
-        if rank != NONE:
-            if rank not in places:
+class Merges:
+    """The merges of a vocabulary: ``pairs`` maps two ids to the id of their joined bytes, which is also its rank."""
+
+    def __init__(self, ranks: Ranks) -> None:
+        self.ranks = ranks
+        self.bytes = np.array([ranks.get(bytes([b]), -1) for b in range(256)])
+        self.pairs: dict[int, int] = {}
+        self.first = np.full((256, 256), NONE)
+        for token, rank in ranks.items():
+            for i in range(1, len(token)):
+                left, right = ranks.get(token[:i]), ranks.get(token[i:])
+                if left is not None and right is not None:
+                    self.pairs[left << 32 | right] = rank
+            if len(token) == 2:
+                self.first[token[0], token[1]] = rank
+
+    def replay(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each distinct word as 32-bit bytes, as if each were merged alone, lowest rank and leftmost place first."""
+        whole = [self.ranks.get(w) for w in words]
+        long = [w for w, known in zip(words, whole) if known is None and w]
+        ends = np.cumsum([len(w) for w in long], dtype=np.int64)
+        merged = iter(self._merge(b"".join(long), ends) if long else ())
+        return [next(merged) if known is None and w else b"" if known is None else known.to_bytes(4, "little")
+                for w, known in zip(words, whole)]
+
+    def _merge(self, data: bytes, ends: np.ndarray) -> Iterator[bytes]:
+        codes = np.frombuffer(data, np.uint8)
+        size, starts = len(codes), np.concatenate(([0], ends[:-1]))
+        ids = self.bytes[codes].tolist()
+        owner = np.repeat(np.arange(len(ends)), ends - starts)
+        ahead, behind = np.arange(1, size + 1), np.arange(-1, size - 1)
+        ahead[ends - 1], behind[starts] = -1, -1
+        rank_at = np.append(self.first[codes[:-1], codes[1:]], NONE)
+        rank_at[ends - 1] = NONE
+        order = np.argsort(rank_at, kind="stable")
+        found, begin = np.unique(rank_at[order], return_index=True)
+        places = {r: p.tolist() for r, p in zip(found.tolist(), np.split(order, begin[1:])) if r != NONE}
+        queue = sorted(places)
+        ahead, behind, now, word = ahead.tolist(), behind.tolist(), rank_at.tolist(), owner.tolist()
+        pairs = self.pairs
+
+        def index(left: int, rank: int) -> None:
+            if rank in places:
+                places[rank].append(left)
+            else:
+                places[rank] = [left]
                 heapq.heappush(queue, rank)
-            places[rank].append(left)
-        return rank
-
-    for left in range(len(tokens)):
-        index(left)
-    while queue:
-        rank = heapq.heappop(queue)
-        waiting = set()
-        again = []
-        for left in sorted(places.pop(rank)):
-            right = ahead[left] if tokens[left] else -1
-            if right < 0 or ranks.get(tokens[left] + tokens[right]) != rank:
-                continue
-            if owner[left] in waiting:
-                again.append(left)
-                continue
-            tokens[left] += tokens[right]
-            tokens[right] = b""
-            ahead[left] = after = ahead[right]
-            if after >= 0:
-                behind[after] = left
-            # A new pair of lower rank goes first in its word; the rest of the word waits for it.
-            new = index(left), index(behind[left]) if behind[left] >= 0 else NONE
-            if min(new) < rank:
-                waiting.add(owner[left])
-        for left in again:
-            index(left)
-    for token, word in zip(tokens, owner):
-        if token:
-            ids[word].append(ranks[token])
-    return ids
+
+        while queue:
+            rank = heapq.heappop(queue)
+            waiting: set[int] = set()
+            again = []
+            for left in sorted(places.pop(rank)):
+                if now[left] != rank:
+                    continue
+                if waiting and word[left] in waiting:
+                    again.append(left)
+                    continue
+                right = ahead[left]
+                ids[left], ids[right], now[right] = rank, -1, NONE
+                ahead[left] = after = ahead[right]
+                new = old = NONE
+                if after >= 0:
+                    behind[after] = left
+                    new = pairs.get(rank << 32 | ids[after], NONE)
+                    if new != NONE:
+                        index(left, new)
+                now[left] = new
+                before = behind[left]
+                if before >= 0:
+                    now[before] = old = pairs.get(ids[before] << 32 | rank, NONE)
+                    if old != NONE:
+                        index(before, old)
+                # A new pair of lower rank goes first in its word; the rest of the word waits for it.
+                if new < rank or old < rank:
+                    waiting.add(word[left])
+            for left in again:
+                index(left, rank)
+        left_over = np.array(ids)
+        kept = left_over >= 0
+        bounds = 4 * np.concatenate(([0], np.cumsum(np.bincount(owner[kept], minlength=len(ends)))))
+        joined = left_over[kept].astype("<u4").tobytes()
+        return (joined[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()))
 
 
 def piece_encoder(ranks: Ranks, pattern: str = PATTERN) -> PieceTable:
     """Encodes whole texts: splits them by ``pattern`` and replays the merges over the distinct words."""
-    split = regex.compile(pattern)
+    split, merges = regex.compile(pattern), Merges(ranks)
+    known: dict[str, bytes] = {}
 
     def encode(texts: list[str]) -> Iterator[bytes]:
+        if len(known) > LIMIT // 2:
+            known.clear()
         words = [split.findall(text) for text in texts]
-        distinct = list(dict.fromkeys(w for ws in words for w in ws))
-        ids = (np.array(i, "<u4").tobytes() for i in replay([w.encode() for w in distinct], ranks))
-        known = dict(zip(distinct, ids))
+        new = list({w for ws in words for w in ws if w not in known})
+        known.update(zip(new, merges.replay([w.encode() for w in new])))
         return (b"".join([known[w] for w in ws]) for ws in words)
 
     return PieceTable(encode)

@@ -1,8 +1,8 @@
 """Token operators against the libraries whose output they must match, on real and made-up odd texts."""
 
+import itertools
 import os
 import random
-import zlib
 
 import numpy as np
 import pytest
@@ -41,8 +41,9 @@ def test_merge_replay_equals_tiktoken_and_decodes_back(spark, ranks):
 def test_merge_replay_where_a_later_merge_makes_an_earlier_pair():
     ranks = {b"a": 0, b"b": 1, b"c": 2, b"abc": 3, b"bc": 4, b"ca": 5}
     library = tiktoken.Encoding("own", pat_str=r"\S+", mergeable_ranks=ranks, special_tokens={})
-    words = ["".join(w) for w in __import__("itertools").product("abc", repeat=7)]
-    assert bpe.replay([w.encode() for w in words], ranks) == [library.encode_ordinary(w) for w in words]
+    words = ["".join(w) for w in itertools.product("abc", repeat=7)]
+    ids = bpe.Merges(ranks).replay([w.encode() for w in words])
+    assert [np.frombuffer(i, "<u4").tolist() for i in ids] == [library.encode_ordinary(w) for w in words]
 
 
 def test_piece_table_forgets_without_changing_results():
