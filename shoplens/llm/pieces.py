@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-LIMIT = 500_000
+LIMIT = 400_000
 
 
 class PieceTable:
