@@ -78,11 +78,13 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
     return np.log((1 + n[SLOTS]) / (1 + n[:SLOTS])).astype(np.float32) + 1
 
 
-def follow_the_leader(x: np.ndarray, y: np.ndarray, classes: int, *, alpha: float = 0.5, beta: float = 1.0,
+def follow_the_leader(x: np.ndarray, y: np.ndarray, fitted: np.ndarray, classes: int, *, alpha: float = 0.5, beta: float = 1.0,
                       lasso: float = 0.02, ridge: float = 0.01, epochs: int = 8,
                       batch: int = 32) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and biases after ``epochs`` passes of FTRL-proximal steps over small batches."""
-    x = np.hstack((x, np.ones((len(x), 1), np.float32)))
+    """Weights and biases after ``epochs`` passes of FTRL-proximal steps over small batches.
+
+    ``fitted`` are the rows to learn from; the last column of ``x`` is 1, for the bias.
+    """
     z = np.zeros((x.shape[1], classes), np.float32)
     n = np.zeros_like(z)
     penalty = np.full((x.shape[1], 1), lasso, np.float32)
@@ -95,7 +97,7 @@ def follow_the_leader(x: np.ndarray, y: np.ndarray, classes: int, *, alpha: floa
         return -shrunk / ((beta + np.sqrt(n)) / alpha + ridge)
 
     for _ in range(epochs):
-        for rows in np.array_split(order.permutation(len(x)), max(1, len(x) // batch)):
+        for rows in np.array_split(order.permutation(fitted), max(1, len(fitted) // batch)):
             w = leader()
             g = x[rows].T @ (_softmax(x[rows] @ w) - target[rows])
             squares = n + g * g
@@ -112,27 +114,30 @@ def calibrate(scores: np.ndarray, y: np.ndarray) -> float:
     return float(grid[int(np.argmin(loss))])
 
 
-def train(docs: DataFrame, *, per_language: int = 600, longest: int = 20_000) -> LanguageModel:
+def train(docs: DataFrame, *, per_language: int = 400, longest: int = 20_000) -> LanguageModel:
     """Learn from the texts and non-null ``lang`` values of ``docs``.
 
     Document frequencies cover every row. The weights are fitted on at most about
-    ``per_language`` texts of each language and 3,000 in all, none over ``longest`` characters; a
+    ``per_language`` texts of each language and 2,000 in all, none over ``longest`` characters; a
     fifth of them is kept back for the temperature. Without any labelled text the
     model knows no language and predicts ``und``.
     """
     docs = docs.select("doc_id", "text", "lang")
     short = docs.where(F.length("text").between(1, longest))
-    sample = class_sample(short, "lang", per_language, most=3000).select("text", "lang").toArrow()
+    sample = class_sample(short, "lang", per_language, most=2000).select("text", "lang").toArrow()
     idf = inverse_frequencies(docs.where(F.col("lang").isNotNull()))
     languages = sorted(set(sample["lang"].to_pylist()))
     if not languages:
         return LanguageModel([], np.zeros((SLOTS, 0)), np.zeros(0), idf, 1.0)
     sample = sample.sort_by([("lang", "ascending"), ("text", "ascending")])
     y = np.searchsorted(languages, sample["lang"].to_pylist())
-    x = np.vstack([_vectors(block, idf) for block in gram_counts(sample["text"].combine_chunks())])
+    x, at = np.ones((len(y), SLOTS + 1), np.float32), 0
+    for block in gram_counts(sample["text"].combine_chunks()):
+        x[at:at + len(block), :-1] = _vectors(block, idf)
+        at += len(block)
     held = np.arange(len(y)) % 5 == 4
-    weights, bias = follow_the_leader(x[~held], y[~held], len(languages))
-    temperature = calibrate(x[held] @ weights + bias, y[held]) if held.any() else 1.0
+    weights, bias = follow_the_leader(x, y, np.flatnonzero(~held), len(languages))
+    temperature = calibrate(x[held, :-1] @ weights + bias, y[held]) if held.any() else 1.0
     return LanguageModel(languages, weights, bias, idf, temperature)
 
 

@@ -98,7 +98,7 @@ def fit(documents: list[np.ndarray], y: np.ndarray, weight: np.ndarray, *, size:
     for _ in range(epochs):
         for rows in np.array_split(random.permutation(len(y)), max(1, len(y) // batch)):
             chosen = [documents[i] for i in rows]
-            bags = Bags(np.vstack(chosen), np.concatenate(([0], np.cumsum([len(d) for d in chosen]))))
+            bags = Bags(np.vstack(chosen).astype(np.float32), np.concatenate(([0], np.cumsum([len(d) for d in chosen]))))
             f = forward(w, bags)
             grads = backward(w, bags, f, (f["p"] - y[rows]) * weight[rows] / len(rows))
             step += 1
@@ -110,7 +110,7 @@ def fit(documents: list[np.ndarray], y: np.ndarray, weight: np.ndarray, *, size:
     return {k: v.astype(np.float32) for k, v in w.items()}
 
 
-def train(labelled: DataFrame, *, per_class: int = 2500, longest: int = 12_000) -> Weights | None:
+def train(labelled: DataFrame, *, per_class: int = 2000, longest: int = 12_000) -> Weights | None:
     """Learn from ``text`` and ``quality`` (0 or 1) of at most about ``per_class`` documents of each label.
 
     Texts over ``longest`` characters are not learned from; they are scored whole
@@ -121,7 +121,7 @@ def train(labelled: DataFrame, *, per_class: int = 2500, longest: int = 12_000)
     if not len(sample):
         return None
     sample = sample.sort_by([("quality", "ascending"), ("text", "ascending")])
-    documents = [b.x[i:j] for b in passages(sample["text"].combine_chunks()) for i, j in zip(b.starts[:-1], b.starts[1:])]
+    documents = [b.x[i:j].astype(np.float16) for b in passages(sample["text"].combine_chunks()) for i, j in zip(b.starts[:-1], b.starts[1:])]
     weight = sample["weight"].to_numpy()
     return fit(documents, sample["quality"].to_numpy().astype(np.float32), (weight / weight.mean()).astype(np.float32))
 
