@@ -162,9 +162,12 @@ def encode(text: Column, ranks: Ranks, pattern: str = PATTERN) -> Column:
     def ids(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = _worker_table(shared, pattern)
         for column in columns:
-            encoded = [e for run in text_runs(column) for e in table.encode(run)]
-            bounds = np.concatenate(([0], np.cumsum([len(e) // 4 for e in encoded]))).astype(np.int32)
-            yield pa.ListArray.from_arrays(bounds, pa.array(np.frombuffer(b"".join(encoded), np.int32)))
+            data, bounds = bytearray(), [0]
+            for run in text_runs(column):
+                for encoded in table.encode(run):
+                    data += encoded
+                    bounds.append(len(data) // 4)
+            yield pa.ListArray.from_arrays(np.array(bounds, np.int32), pa.array(np.frombuffer(data, np.int32)))
 
     return ids(text)
 
