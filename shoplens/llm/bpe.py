@@ -25,6 +25,7 @@ from shoplens.llm.pieces import LIMIT, PieceTable
 # The split pattern that comes with the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BATCH_CHARS = 1_000_000
+MERGED_AT_ONCE = 20_000
 NONE = 1 << 40
 Ranks = dict[bytes, int]
 
@@ -130,7 +131,9 @@ def piece_encoder(ranks: Ranks, pattern: str = PATTERN) -> PieceTable:
             known.clear()
         words = [split.findall(text) for text in texts]
         new = list({w for ws in words for w in ws if w not in known})
-        known.update(zip(new, merges.replay([w.encode() for w in new])))
+        for i in range(0, len(new), MERGED_AT_ONCE):
+            some = new[i:i + MERGED_AT_ONCE]
+            known.update(zip(some, merges.replay([w.encode() for w in some])))
         return (b"".join([known[w] for w in ws]) for ws in words)
 
     return PieceTable(encode)
@@ -154,20 +157,33 @@ def text_runs(column: pa.Array, limit: int = BATCH_CHARS) -> Iterator[list[str]]
     yield run
 
 
+def _ids_of(texts: list[str], table: PieceTable) -> pa.ListArray:
+    encoded = table.encode(texts) if texts else []
+    bounds = np.concatenate(([0], np.cumsum([len(e) // 4 for e in encoded]))).astype(np.int32)
+    return pa.ListArray.from_arrays(bounds, pa.array(np.frombuffer(b"".join(encoded), np.int32)))
+
+
+@lru_cache(maxsize=1)
+def _token_bytes(shared: Broadcast) -> np.ndarray:
+    """The bytes of each id."""
+    tokens = dict(zip(shared.value.values(), shared.value))
+    return np.array([tokens.get(i, b"") for i in range(max(tokens, default=0) + 1)], object)
+
+
+def _bytes_of(ids: pa.ListArray, tokens: np.ndarray) -> pa.BinaryArray:
+    bounds, values = ids.offsets.to_numpy(), ids.values.to_numpy()
+    return pa.array([b"".join(tokens[values[a:b]].tolist()) for a, b in zip(bounds[:-1], bounds[1:])], pa.binary(),
+                    mask=ids.is_null().to_numpy(zero_copy_only=False))
+
+
 def encode(text: Column, ranks: Ranks, pattern: str = PATTERN) -> Column:
     """The ids of each whole text as an array of int; a null or empty text has none."""
     shared = SparkSession.active().sparkContext.broadcast(ranks)
 
     @F.arrow_udf("array<int>")
     def ids(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = _worker_table(shared, pattern)
         for column in columns:
-            data, bounds = bytearray(), [0]
-            for run in text_runs(column):
-                for encoded in table.encode(run):
-                    data += encoded
-                    bounds.append(len(data) // 4)
-            yield pa.ListArray.from_arrays(np.array(bounds, np.int32), pa.array(np.frombuffer(data, np.int32)))
+            yield pa.concat_arrays([_ids_of(run, _worker_table(shared, pattern)) for run in text_runs(column)])
 
     return ids(text)
 
@@ -178,16 +194,25 @@ def decode(ids: Column, ranks: Ranks) -> Column:
 
     @F.arrow_udf("binary")
     def text(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = dict(zip(shared.value.values(), shared.value))
-        table = np.array([tokens.get(i, b"") for i in range(max(tokens, default=0) + 1)], object)
         for column in columns:
-            bounds, values = column.offsets.to_numpy(), column.values.to_numpy()
-            yield pa.array([b"".join(table[values[a:b]].tolist()) for a, b in zip(bounds[:-1], bounds[1:])], pa.binary(),
-                           mask=column.is_null().to_numpy(zero_copy_only=False))
+            yield _bytes_of(column, _token_bytes(shared))
 
     return text(ids)
 
 
-def encode_documents(docs: DataFrame, ranks: Ranks) -> DataFrame:
-    """``docs`` with ``ids`` and ``decoded``, the bytes read back from the ids; columns of these names are replaced."""
-    return docs.withColumn("ids", encode(F.col("text"), ranks)).withColumn("decoded", decode(F.col("ids"), ranks))
+def encode_documents(docs: DataFrame, ranks: Ranks, pattern: str = PATTERN) -> DataFrame:
+    """``docs`` with ``ids`` and ``decoded``, the bytes read back from the ids; columns of these names are replaced.
+
+    One worker does both, run by run, so that neither the tables nor the ids of a batch are held twice.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
+    def both(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            for run in text_runs(column):
+                ids = _ids_of(run, _worker_table(shared, pattern))
+                yield pa.StructArray.from_arrays([ids, _bytes_of(ids, _token_bytes(shared))], ["ids", "decoded"])
+
+    found = docs.withColumn("_tokens", both("text"))
+    return found.withColumns({"ids": F.col("_tokens.ids"), "decoded": F.col("_tokens.decoded")}).drop("_tokens")
