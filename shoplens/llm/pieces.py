@@ -22,28 +22,30 @@ class PieceTable:
         self._encode, self._limit = encode, limit
         self._known: dict[str, bytes | None] = {}
 
-    def _learn(self, pieces: Iterable[str]) -> None:
-        used = dict.fromkeys(pieces)
+    def _learn(self, used: set[str]) -> None:
         if len(self._known) > self._limit:
             self._known = {p: self._known[p] for p in used if p in self._known}
-        new = [p for p in used if p not in self._known]
+        new = used.difference(self._known)
         # A piece that is empty or has white space at an edge stood beside more than one space.
-        plain = [p for p in new if p and not p[0].isspace() and not p[-1].isspace()]
-        self._known.update(dict.fromkeys(new))
+        plain = [p for p in new if p and p.strip() == p]
+        self._known.update(dict.fromkeys(new.difference(plain)))
         self._known.update(zip(plain, self._encode([" " + p for p in plain])))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each whole text."""
         cut = [text.split(" ") for text in texts]
-        self._learn(p for pieces in cut for p in pieces[1:])
-        firsts = [pieces[0] for pieces in cut]
-        whole = []
+        firsts = [pieces.pop(0) for pieces in cut]
+        self._learn(set().union(*cut))
+        known, rest = self._known.__getitem__, []
         for i, pieces in enumerate(cut):
-            found = [self._known[p] for p in pieces[1:]]
-            if None in found or firsts[i][-1:].isspace():
-                firsts[i] = texts[i]
-                found = []
-            whole.append(found)
+            try:
+                rest.append(b"".join(map(known, pieces)))
+                apart = not firsts[i][-1:].isspace()
+            except TypeError:  # a piece without ids of its own
+                rest.append(b"")
+                apart = False
+            if not apart:
+                firsts[i], rest[i] = texts[i], b""
         distinct = list(dict.fromkeys(firsts))
         heads = dict(zip(distinct, self._encode(distinct)))
-        return [heads[first] + b"".join(found) for first, found in zip(firsts, whole)]
+        return [heads[first] + ids for first, ids in zip(firsts, rest)]
