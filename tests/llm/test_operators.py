@@ -143,6 +143,22 @@ def test_licence_lines(spark):
     assert {r.text: [m.licence for m in r.found] for r in got} == lines
 
 
+def test_licences_within_lines_and_across_them(spark):
+    """Made-up files: notices amid prose and wrapped headers in comments."""
+    texts = {
+        "Copyright 2020 Jane Doe. Released under the MIT License.": [(1, "MIT")],
+        "All of this was once released under the MIT License, and later\nlicensed under the BSD\n3-Clause License by its author.":
+            [(1, "MIT"), (2, "BSD-3-Clause")],
+        "Released under the MIT License. Released under the MIT License.": [(1, "MIT"), (1, "MIT")],
+        '#!/bin/sh\n# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use it': [(2, "Apache-2.0")],
+        "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy": [(1, "MPL-2.0")],
+        "Released under no licence but that of the software.": [],
+    }
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = docs.select("text", licences.licences(F.col("text")).alias("found")).collect()
+    assert {r.text: [(m.line, m.licence) for m in r.found] for r in got} == texts
+
+
 def test_classifiers_learn_and_score_odd_rows(spark):
     """Made-up labels: texts with a made-up insult are toxic, texts of symbols are of low quality."""
     draw = random.Random(6)
