@@ -14,12 +14,20 @@ import zlib
 from collections import defaultdict
 from collections.abc import Callable
 from functools import reduce
+from importlib import resources
 from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Usual one-line notices of common licences, by SPDX identifier.
+_GNU = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} License "
+        "as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+_NO_WARRANTY = (" This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied "
+                "warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {} License for more details.")
+_GNU_NAMES = [("AGPL-3.0", "Affero General Public", "3"), ("GPL-2.0", "General Public", "2"), ("GPL-3.0", "General Public", "3"),
+              ("LGPL-2.1", "Lesser General Public", "2.1"), ("LGPL-3.0", "Lesser General Public", "3")]
+
+# Usual short notices and file headers of common licences, by SPDX identifier.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."),
@@ -39,9 +47,26 @@ NOTICES = [
     ("MIT", "Released under the MIT License"),
     ("MIT", "Licensed under the MIT License"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. "
+                   "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to "
+                   "in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY "
+                   "KIND, either express or implied. See the License for the specific language governing permissions and limitations under the License."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed "
+                "with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License "
+                "version 2 as published by the Free Software Foundation."),
+    *[(name, _GNU.format(title, version)) for name, title, version in _GNU_NAMES],
+    *[(name, _GNU.format(title, version) + _NO_WARRANTY.format(title)) for name, title, version in _GNU_NAMES],
 ]
 
-TEMPLATES = NOTICES
+
+def full_texts() -> list[tuple[str, str]]:
+    """The whole texts of common licences, without copyright lines and appendices, by SPDX identifier."""
+    files = sorted(resources.files("shoplens.llm").joinpath("licence_texts").iterdir(), key=lambda f: f.name)
+    return [(f.name.removesuffix(".txt"), f.read_text(encoding="utf-8")) for f in files if f.name.endswith(".txt")]
+
+
+TEMPLATES = NOTICES + full_texts()
 
 
 def _pairs_of(notice: str) -> list[str]:

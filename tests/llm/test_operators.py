@@ -144,7 +144,8 @@ def test_licence_lines(spark):
 
 
 def test_licences_within_lines_and_across_them(spark):
-    """Made-up files: notices amid prose and wrapped headers in comments."""
+    """Made-up files: notices amid prose, wrapped headers in comments, and full texts."""
+    full = dict(licences.full_texts())
     texts = {
         "Copyright 2020 Jane Doe. Released under the MIT License.": [(1, "MIT")],
         "All of this was once released under the MIT License, and later\nlicensed under the BSD\n3-Clause License by its author.":
@@ -152,8 +153,11 @@ def test_licences_within_lines_and_across_them(spark):
         "Released under the MIT License. Released under the MIT License.": [(1, "MIT"), (1, "MIT")],
         '#!/bin/sh\n# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use it': [(2, "Apache-2.0")],
         "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy": [(1, "MPL-2.0")],
+        "// This program is free software: you can redistribute it and/or modify\n// it under the terms of the GNU General Public License as\n"
+        "// published by the Free Software Foundation, either version 3 of the\n// License, or (at your option) any later version.": [(1, "GPL-3.0")],
         "Released under no licence but that of the software.": [],
-    }
+    } | {f"Copyright 2020 Jane Doe\n\n{text}\nThe end": [(3, name)] for name, text in full.items()}
+    texts["Made by Jane Doe. " + " ".join(full["MIT"].replace("sublicense, ", "").split()) + " The end"] = [(1, "MIT")]
     docs = spark.createDataFrame([(t,) for t in texts], "text string")
     got = docs.select("text", licences.licences(F.col("text")).alias("found")).collect()
     assert {r.text: [(m.line, m.licence) for m in r.found] for r in got} == texts
