@@ -21,6 +21,8 @@ from shoplens.llm.textbytes import slices, span_hashes
 WINDOW = 64
 LEVELS = 1024
 POPULAR = 16
+SHORT = 144
+PIECE = 6
 FEATURES = 160
 FILTER_BITS = 2048
 HASHES = 5
@@ -76,7 +78,9 @@ def features(data: np.ndarray, offsets: np.ndarray, rank: np.ndarray) -> tuple[n
     """(text number, hash) of the chosen windows, in the order of the texts.
 
     Each run of 64 windows votes for its rarest, the first of equals; windows with 16 votes
-    are chosen. A text without any, but not empty, is one feature as a whole.
+    are chosen. These are few or none in a short text, so in one under 144 bytes every run of
+    6 bytes is a feature too; it still has the chosen windows, to be like longer copies.
+    A text without any feature, but not empty, is one as a whole.
     """
     levels = entropy_levels(data)
     chosen = np.zeros(0, np.int64)
@@ -90,11 +94,14 @@ def features(data: np.ndarray, offsets: np.ndarray, rank: np.ndarray) -> tuple[n
             step *= 2
         votes = np.bincount(least[whole] & ((1 << 40) - 1), minlength=len(levels))
         chosen = np.flatnonzero(votes >= POPULAR)
-    text = np.searchsorted(offsets, chosen, "right") - 1
-    bare = np.flatnonzero((np.bincount(text, minlength=len(offsets) - 1) == 0) & (np.diff(offsets) > 0))
-    starts = np.concatenate((chosen, offsets[bare]))
-    ends = np.concatenate((chosen + WINDOW, offsets[bare + 1]))
-    text = np.concatenate((text, bare))
+    text, sizes = np.searchsorted(offsets, chosen, "right") - 1, np.diff(offsets)
+    pieces = np.where(sizes < SHORT, np.maximum(sizes - PIECE + 1, 0), 0)
+    short = np.repeat(np.arange(len(sizes)), pieces)
+    piece = offsets[short] + np.arange(len(short)) - (np.cumsum(pieces) - pieces)[short]
+    bare = np.flatnonzero((np.bincount(text, minlength=len(sizes)) + pieces == 0) & (sizes > 0))
+    starts = np.concatenate((chosen, piece, offsets[bare]))
+    ends = np.concatenate((chosen + WINDOW, piece + PIECE, offsets[bare + 1]))
+    text = np.concatenate((text, short, bare))
     order = np.argsort(text, kind="stable")
     return text[order], span_hashes(data, starts, ends)[order]
 

@@ -3,6 +3,8 @@
 import os
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -134,6 +136,17 @@ def test_fingerprints_tell_edits_from_other_texts(spark, texts):
     assert like(0, 3) == 1 and like(0, 1) > 0.4 > 0.2 > like(0, 2) and like(0, 4) == 0
 
 
+def test_short_texts_are_like_their_edited_copies():
+    draw = random.Random(3)
+    rank = np.arange(fingerprint.LEVELS)
+    for size in (20, 50, 78, 100, 143, 150):
+        a, b = sentence(draw, 60)[:size], sentence(draw, 60)[:size]
+        one, edited, other, longer = fingerprint.digests(pa.array([a, a[:-size // 4] + b[-size // 4:], b, a + "."]), rank)
+        assert fingerprint.overlap(one, longer) > 0.8
+        if size < fingerprint.SHORT:
+            assert fingerprint.overlap(one, edited) > 0.4 > fingerprint.overlap(one, other)
+
+
 def test_licence_lines(spark):
     lines = {"Released under the MIT License.": ["MIT"], "released under THE mit licence, mostly": [], None: [], "": [], "\n\n": [],
              "text\r\nLicensed under CC BY-NC 4.0\nmore": ["CC-BY-NC-4.0"],
