@@ -21,8 +21,13 @@ GOOD = 0.5
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep texts whose language is recognised; null texts and texts without letters go."""
+    """Keep texts whose language is recognised; null texts and texts without letters go.
+
+    Where no text tells its language, none can be recognised, and every text with letters stays.
+    """
     model = language.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("_found", language.predict(F.col("text"), model))
     sure = (F.col("_found.lang") != language.UNKNOWN) & (F.col("_found.score") >= SURE_LANGUAGE)
     return found.where(sure).drop("_found")

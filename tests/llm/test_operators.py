@@ -217,3 +217,10 @@ def test_pipeline_on_the_smallest_tables(spark):
     out = corpus_pipeline.run(spark, folder)
     assert 0 < out.count() < spark.read.parquet(f"{folder}/documents.parquet").count()
     assert out.where("not exact").count() == 0
+
+
+def test_pipeline_keeps_texts_when_no_language_is_known(spark):
+    import corpus_pipeline
+    docs = spark.createDataFrame([(1, "Some words", None), (2, "12 !", None), (3, None, None), (4, "", "en")],
+                                 "doc_id long, text string, lang string")
+    assert [r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()] == [1]
