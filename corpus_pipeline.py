@@ -43,11 +43,12 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the least id of each group of near-duplicates, and one of rows that repeat it.
 
-    Rows without an id belong to no group; of those with the same text one stays.
+    Rows without an id belong to no group; of those with the same text one stays. Different
+    texts with the same id are judged apart.
     """
-    groups = similar.similar_documents(docs.select("doc_id", "text"))
-    gone = groups.where("doc_id != component_id").select("doc_id").distinct()
-    left = docs.join(gone, "doc_id", "left_anti").withColumn("_text", F.xxhash64("text"))
+    groups = similar.similar_texts(docs.select("doc_id", "text"))
+    gone = groups.where("doc_id != component_id").select("doc_id", F.col("text_hash").alias("_text")).distinct()
+    left = docs.withColumn("_text", F.xxhash64("text")).join(gone, ["doc_id", "_text"], "left_anti")
     return left.dropDuplicates(["doc_id", "_text"]).select(docs.columns)
 
 

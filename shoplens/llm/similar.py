@@ -51,7 +51,7 @@ def common_grams(docs: DataFrame, words: int) -> np.ndarray:
 
 
 def token_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """(doc_id, size, set_id, leading): set_id is a 64-bit hash of the whole set, null for an empty one."""
+    """(doc_id, text_hash, size, set_id, leading): set_id is a 64-bit hash of the whole set, null for an empty one."""
     common = docs.sparkSession.sparkContext.broadcast(common_grams(docs, words))
 
     def convert(batches: Batches) -> Batches:
@@ -71,12 +71,13 @@ def token_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     lead.append(np.concatenate((own[~last][:k], own[last]))[:k] if last[:].any() else own[:k])
                 ends = np.concatenate(([0], np.cumsum([len(x) for x in lead]))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(first, len(sizes)), pa.array(sizes), pa.array(ids, mask=sizes == 0),
+                    batch.column(0).slice(first, len(sizes)), batch.column(2).slice(first, len(sizes)), pa.array(sizes), pa.array(ids, mask=sizes == 0),
                     pa.ListArray.from_arrays(ends, pa.array(np.concatenate(lead).view(np.int64)))],
-                    ["doc_id", "size", "set_id", "leading"])
+                    ["doc_id", "text_hash", "size", "set_id", "leading"])
 
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
-    return docs.select(doc_id, "text").mapInArrow(convert, "doc_id long, size long, set_id long, leading array<long>")
+    return docs.select(doc_id, "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
+        convert, "doc_id long, text_hash long, size long, set_id long, leading array<long>")
 
 
 def _pairs(gram: np.ndarray, owner: np.ndarray, size: np.ndarray, percent: int) -> np.ndarray:
@@ -192,28 +193,33 @@ def similar_documents(docs: DataFrame, *, words: int = 5, percent: int = 80, bro
     Null and blank texts link with nothing. Two different sets count as equal only if
     their 64-bit hashes collide.
     """
+    return similar_texts(docs, words=words, percent=percent, broadcast_rows=broadcast_rows).drop("text_hash")
+
+
+def similar_texts(docs: DataFrame, *, words: int = 5, percent: int = 80, broadcast_rows: int = 1_000_000) -> DataFrame:
+    """``similar_documents`` with the ``text_hash`` of each row, which tells different texts with the same doc_id apart."""
     sets = saved(token_sets(docs, words, percent))
     distinct = sets.where("set_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.any_value("size").alias("size"), F.any_value("leading").alias("leading"))
+        F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_hash"))).alias("first"), F.any_value("size").alias("size"), F.any_value("leading").alias("leading"))
     groups = components(candidate_pairs(distinct, percent))
     sizes = groups.groupBy("root").agg(F.count("*").alias("members"))
     members = groups.join(sizes, "root").join(
-        distinct.select("set_id", "doc_id"), F.col("node") == F.col("set_id")).drop("node")
+        distinct.select("set_id", "first.doc_id", "first.text_hash"), F.col("node") == F.col("set_id")).drop("node")
     members = saved(members)
     # Few documents have a candidate; while their ids are few enough, the texts need not be shuffled to find them.
     chosen = F.broadcast(members) if members.count() <= broadcast_rows else members
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("text is not null")
-    grams = _grams_of(texts.join(chosen, "doc_id"), words)
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash")).where("text is not null")
+    grams = _grams_of(texts.join(chosen, ["doc_id", "text_hash"]), words)
     small = grams.where(F.col("members") <= GROUP)
     links = _links(small.select(F.struct("root", F.lit(0), F.lit(0)).alias("key"), F.lit(True).alias("asked"), "set_id", "grams"), percent)
     if members.where(F.col("members") > GROUP).limit(1).count():
         links = links.unionByName(_large_groups(grams.where(F.col("members") > GROUP), percent))
     roots = components(links)
     placed = sets.join(roots, F.col("set_id") == F.col("node"), "left").select(
-        "doc_id", "size", F.coalesce("root", "set_id").alias("root"))
+        "doc_id", "text_hash", "size", F.coalesce("root", "set_id").alias("root"))
     least = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
     return placed.join(least, "root", "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("least", "doc_id").alias("component_id"))
+        "doc_id", "text_hash", F.col("size").alias("n_shingles"), F.coalesce("least", "doc_id").alias("component_id"))
 
 
 def _large_groups(rows: DataFrame, percent: int) -> DataFrame:

@@ -224,3 +224,12 @@ def test_pipeline_keeps_texts_when_no_language_is_known(spark):
     docs = spark.createDataFrame([(1, "Some words", None), (2, "12 !", None), (3, None, None), (4, "", "en")],
                                  "doc_id long, text string, lang string")
     assert [r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()] == [1]
+
+
+def test_different_texts_with_one_id_are_judged_apart(spark):
+    import corpus_pipeline
+    draw = random.Random(5)
+    a, b, c = (sentence(draw, 80) for _ in range(3))
+    docs = spark.createDataFrame([(1, a), (2, a + " end"), (2, b), (3, b + " end"), (3, c)], "doc_id long, text string")
+    kept = corpus_pipeline.one_of_each(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == sorted([(1, a), (2, b), (3, c)])
