@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import bpe, decontaminate, fingerprint, language, licences, quality, sharding, similar, tokenfiles, toxicity
+from shoplens.llm import bpe, decontaminate, fingerprint, language, licences, quality, repeats, sharding, similar, simhash, tokenfiles, toxicity
 from shoplens.llm.folds import fold
 from shoplens.session import new_run_dir
 
@@ -119,3 +119,21 @@ def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
     found = _table(spark, folder, "documents").select("doc_id", licences.licences(F.col("text")).alias("notices"))
     names = F.array_sort(F.array_distinct(F.transform("notices", lambda n: n["licence"])))
     return found.select("doc_id", F.size("notices").cast("long").alias("n_notices"), names.alias("licences"), "notices")
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash fingerprint of every document and its group: four-word shingles, at most four differing bits."""
+    return simhash.near_copies(_table(spark, folder, "documents"), words=4, bits=4)
+
+
+def repeated_phrases(docs: DataFrame) -> DataFrame:
+    """How many periodic runs of words each document has, its longest one, and digests of all runs and of the text without repeats."""
+    found = docs.select("doc_id", repeats.periodic_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    rows = found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.col2")).alias("start"), F.col("longest.length").alias("length"),
+        (-F.col("longest.col3")).alias("period"), F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+    return rows.withColumn("exponent_milli", F.floor(1000 * F.col("length") / F.col("period"))).select(
+        "doc_id", "n_runs", "start", "length", "period", "exponent_milli", "runs_sha256", "collapsed_sha256")
