@@ -19,8 +19,8 @@ from shoplens.plans.warehouse import Warehouse, load_summaries
 from shoplens.schemas import FEEDS, LIVE, SUMMARY_TABLES
 from shoplens.session import new_run_dir
 from shoplens.sources.files import read_csv, read_json, write_single_csv
-from shoplens.sources.lake import raw_feed
-from shoplens.sources.topics import read_topic_files
+from shoplens.sources.lake import raw_feed, topic_messages
+from shoplens.sources.topics import cut_messages, read_topic_files
 from shoplens.streaming import ingest as live
 from shoplens.streaming.codec import encode
 from shoplens.streaming.landing import read_landed, start_landing
@@ -267,14 +267,25 @@ def _topic_stream(spark: SparkSession, folder: str) -> DataFrame:
     return read_topic_files(spark, f"{folder}/topic_messages.parque[t]")
 
 
+# The most messages of a topic that one micro-batch takes from a backlog, and the least number of batches for one.
+BATCH_MESSAGES = 1_000_000
+LEAST_BATCHES = 3
+
+
 def run_live_ingest(spark: SparkSession, folder: str, feeds: list[str],
-                    clock=None) -> live.LiveStore:
-    """Run the live ingest of the given feeds over every message in the folder, to completion."""
+                    clock=None, batch_messages: int = BATCH_MESSAGES, least_batches: int = LEAST_BATCHES) -> live.LiveStore:
+    """Run the live ingest of the given feeds over every message in the folder, to completion.
+
+    The backlog of each topic is replayed in broker order, in micro-batches of bounded size.
+    """
     root = new_run_dir(spark, "live")
     store = live.LiveStore(f"{root}/tables")
-    started = [live.start_ingest(_topic_stream(spark, folder), LIVE[f], store,
-                                 f"{root}/checkpoints/{f}", {"availableNow": True}, clock)
-               for f in feeds]
+    started = []
+    for f in feeds:
+        backlog = topic_messages(spark, folder).filter(F.col("topic") == LIVE[f].topic)
+        cut_messages(backlog, f"{root}/messages/{f}", batch_messages, least_batches)
+        stream = read_topic_files(spark, f"{root}/messages/{f}", max_files_per_trigger=1)
+        started.append(live.start_ingest(stream, LIVE[f], store, f"{root}/checkpoints/{f}", {"availableNow": True}, clock))
     for q in started:
         q.awaitTermination()
     return store

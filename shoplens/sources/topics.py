@@ -7,10 +7,13 @@ downstream is the same for either.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.schemas import TOPIC_MESSAGES
+from shoplens.session import file_system
 
 BROKER_COLUMNS = [f.name for f in TOPIC_MESSAGES.fields]
 
@@ -28,6 +31,24 @@ def read_topic_files(spark: SparkSession, folder: str, file_glob: str = "*.parqu
     return reader.parquet(folder)
 
 
+def cut_messages(messages: DataFrame, folder: str, most: int, least_files: int = 1) -> None:
+    """Write kept messages to a new folder, to be replayed by ``read_topic_files`` one file per micro-batch.
+
+    Files hold up to ``most`` messages each and follow each other in broker order: by
+    time, then partition, then offset. A file stream takes files by their time stamps,
+    so these are set in that order once all files are written.
+    """
+    spark, order = messages.sparkSession, ("timestamp", "partition", "offset")
+    files = max(least_files, -(-messages.count() // most))
+    (messages.repartitionByRange(files, *order).sortWithinPartitions(*order)
+     .write.option("maxRecordsPerFile", most).parquet(folder))
+    fs, path = file_system(spark, folder)
+    names = sorted(f.getPath().toString() for f in fs.listStatus(path) if f.getPath().getName().endswith(".parquet"))
+    last = int(time.time())
+    for age, name in enumerate(reversed(names)):
+        fs.setTimes(file_system(spark, name)[1], 1000 * (last - age), -1)
+
+
 def read_kafka(spark: SparkSession, bootstrap_servers: str, topics: list[str],
                starting_offsets: str = "latest", max_offsets_per_trigger: int | None = 20_000,
                options: dict[str, str] | None = None) -> DataFrame:

@@ -1,18 +1,20 @@
 """Live ingestion: validated topic messages into insert-only keyed tables.
 
-Each live table is fed by one streaming query with its own checkpoint. Every
-micro-batch is handled as a batch job (``foreachBatch``):
-
-1. validate the messages; bad ones go to the reject table and claim no key;
-2. keep the earliest valid record per key (broker time, then partition, then
-   offset), as a ``min`` over a struct so a hot key still combines map-side;
-3. drop keys already stored: the stored key column is scanned (pruned to that
-   column) and semi-joined to the batch keys, broadcast when the batch holds
-   few enough records, then the batch is anti-joined to those matches;
-4. write the new rows, the rejects and the batch's counts into partitions
-   named by query id and batch id, replacing those partitions only. A replayed
-   batch rewrites its own partitions, which step 3 leaves out, so it adds
-   nothing; a restart resumes from the checkpoint.
+Each live table is fed by one streaming query with its own checkpoint. The query
+keeps one state row per key, so a micro-batch touches the state of its own keys
+only, however large the table is:
+
+1. messages are validated; bad ones go to the reject table and claim no key;
+2. the state of a key holds its earliest valid record (broker time, then
+   partition, then offset) and the first and last micro-batch that brought one.
+   A key is new when these two are the same;
+3. the records of new keys, the rejects and the batch's counts are written into
+   partitions named by query id and batch id, replacing those partitions only.
+   A replayed batch starts from the same state and rewrites its own partitions,
+   so it adds nothing; a restart resumes from the checkpoint.
+
+A query with a new checkpoint has no state yet. It also leaves out keys that
+batches of other queries stored, by one scan of their key column per batch.
 
 Stored rows never change; ``ingested_at`` is one stamp per micro-batch.
 """
@@ -24,8 +26,9 @@ import threading
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -100,56 +103,82 @@ def _replace_partition(df: DataFrame, path: str) -> None:
      .partitionBy(BATCH_COLUMN).parquet(path))
 
 
+def _earliest(valid: DataFrame, spec: LiveSpec, *extra: Column) -> DataFrame:
+    """The earliest record ``r`` of each key; a ``min`` over a struct, so a hot key still combines map-side."""
+    payload = [f.name for f in spec.fields]
+    return valid.groupBy(F.col(spec.key).alias("key")).agg(
+        F.min(F.struct("broker_timestamp", "partition", "offset", *payload)).alias("r"), *extra)
+
+
+def _store(messages: DataFrame, first: DataFrame, spec: LiveSpec, store: LiveStore, batch_tag: str,
+           ingested_at: dt.datetime, stored_by: Column | None) -> dict[str, int]:
+    """Write one micro-batch; returns its accepted, inserted and rejected counts.
+
+    ``messages`` has the position and reason of every message, and the text of bad ones.
+    ``first`` has the earliest record of each key that may be new; keys in stored batches
+    that meet ``stored_by`` are not. A replayed batch, known by its tag, keeps the arrival
+    stamp of its stored rows. Counts are observed metrics of the writes, so they cost no
+    extra pass.
+    """
+    spark = messages.sparkSession
+    tally = Observation(f"tally_{spec.feed}_{batch_tag}")
+    valid = F.col("reason").isNull()
+    _replace_partition(
+        messages.observe(tally, F.count_if(valid).alias("accepted"), F.count_if(~valid).alias("rejected"))
+        .filter(~valid)
+        .select("topic", "partition", "offset", "value", "reason")
+        .withColumn(BATCH_COLUMN, F.lit(batch_tag)),
+        store.rejects(spec))
+    accepted, rejected = tally.get["accepted"], tally.get["rejected"]
+
+    table = _read(spark, store.table(spec), table_schema(spec))
+    stamp = table.filter(F.col(BATCH_COLUMN) == batch_tag).agg(F.min("ingested_at")).first()[0] or ingested_at
+    rows = first.select(*[F.col(f"r.{f.name}").alias(f.name) for f in spec.fields])
+    if stored_by is not None:
+        stored = table.filter(stored_by).select(spec.key).join(rows.select(spec.key), spec.key, "left_semi")
+        rows = rows.join(stored, spec.key, "left_anti")
+    written = Observation(f"inserted_{spec.feed}_{batch_tag}")
+    _replace_partition(
+        rows.withColumn("ingested_at", F.lit(stamp.isoformat(sep=" ")).cast("timestamp_ntz"))
+        .withColumn(BATCH_COLUMN, F.lit(batch_tag))
+        .observe(written, F.count(F.lit(1)).alias("rows")),
+        store.table(spec))
+    counts = {"accepted": accepted, "inserted": written.get["rows"], "rejected": rejected}
+    _replace_partition(
+        spark.createDataFrame([(spec.feed, *counts.values(), batch_tag)], COUNT_SCHEMA), store.counts(spec))
+    return counts
+
+
 def insert_batch(batch: DataFrame, spec: LiveSpec, store: LiveStore, batch_tag: str,
-                 ingested_at: dt.datetime, ensure: bool = True) -> dict[str, int]:
-    """Store one micro-batch of a topic; returns its accepted, inserted and rejected counts.
+                 ingested_at: dt.datetime) -> dict[str, int]:
+    """Store a batch of messages that comes from no stream; returns its accepted, inserted and rejected counts.
 
-    A replayed batch, known by its tag, keeps the arrival stamp of its stored rows.
-    Counts are observed metrics of the two writes, so they cost no extra pass.
+    Without a stream's state, the stored keys of all other batches are scanned.
     """
-    spark = batch.sparkSession
-    if ensure:
-        ensure_store(spark, store, spec)
+    ensure_store(batch.sparkSession, store, spec)
     checked = validate(batch.filter(F.col("topic") == spec.topic), spec).persist()
     try:
-        tally = Observation(f"tally_{spec.feed}_{batch_tag}")
-        valid = F.col("reason").isNull()
-        _replace_partition(
-            checked.observe(tally, F.count_if(valid).alias("accepted"), F.count_if(~valid).alias("rejected"))
-            .filter(~valid)
-            .select("topic", "partition", "offset", "value", "reason")
-            .withColumn(BATCH_COLUMN, F.lit(batch_tag)),
-            store.rejects(spec))
-        accepted, rejected = tally.get["accepted"], tally.get["rejected"]
-
-        payload = [f.name for f in spec.fields]
-        earliest = (checked.filter(valid)
-                    .groupBy(spec.key)
-                    .agg(F.min(F.struct("broker_timestamp", "partition", "offset", *payload)).alias("r"))
-                    .select(*[F.col(f"r.{c}").alias(c) for c in payload]))
-        batch_keys = earliest.select(spec.key)
-        table = _read(spark, store.table(spec), table_schema(spec))
-        stamp = table.filter(F.col(BATCH_COLUMN) == batch_tag).agg(F.min("ingested_at")).first()[0] or ingested_at
-        stored = (table.filter(F.col(BATCH_COLUMN) != batch_tag)
-                  .select(spec.key)
-                  .join(batch_keys, spec.key, "left_semi"))
-        written = Observation(f"inserted_{spec.feed}_{batch_tag}")
-        new_rows = (earliest.join(stored, spec.key, "left_anti")
-                    .withColumn("ingested_at", F.lit(stamp.isoformat(sep=" ")).cast("timestamp_ntz"))
-                    .withColumn(BATCH_COLUMN, F.lit(batch_tag))
-                    .observe(written, F.count(F.lit(1)).alias("rows")))
-        _replace_partition(new_rows, store.table(spec))
-        inserted = written.get["rows"]
-
-        counts = {"accepted": accepted, "inserted": inserted, "rejected": rejected}
-        _replace_partition(
-            spark.createDataFrame([(spec.feed, accepted, inserted, rejected, batch_tag)], COUNT_SCHEMA),
-            store.counts(spec))
-        return counts
+        first = _earliest(checked.filter(F.col("reason").isNull()), spec)
+        return _store(checked, first, spec, store, batch_tag, ingested_at, F.col(BATCH_COLUMN) != batch_tag)
     finally:
         checked.unpersist()
 
 
+def _with_new_keys(messages: DataFrame, spec: LiveSpec) -> DataFrame:
+    """Every checked message of a stream, and one row ``r`` for each key that its micro-batch is the first to bring.
+
+    All messages of a micro-batch have the same current time, which Spark also restores
+    when it repeats a batch.
+    """
+    checked = validate(messages, spec)
+    valid = F.col("reason").isNull()
+    seen = checked.filter(valid).withColumn("_seen", F.current_timestamp())
+    new = (_earliest(seen, spec, F.min("_seen").alias("_first"), F.max("_seen").alias("_last"))
+           .filter("_first = _last").select("r"))
+    rows = checked.select("topic", "partition", "offset", "reason", F.when(~valid, F.col("value")).alias("value"))
+    return rows.unionByName(new, allowMissingColumns=True)
+
+
 def utc_now() -> dt.datetime:
     """Current UTC wall-clock time, zoneless."""
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -174,19 +203,29 @@ def start_ingest(stream: DataFrame, spec: LiveSpec, store: LiveStore, checkpoint
     ensure_store(spark, store, spec)
     now = clock or utc_now
     started = threading.Event()
-    ident: dict[str, str] = {}
+    ident: dict[str, Any] = {}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         started.wait()
-        insert_batch(batch, spec, store, f"{ident['id']}-{batch_id:012d}", now(), ensure=False)
-
-    query = (stream.filter(F.col("topic") == spec.topic)
+        # The state may be updated once per micro-batch only, so its rows are kept for both writes.
+        batch.persist()
+        try:
+            key = F.col("r").isNotNull()
+            _store(batch.filter(~key), batch.filter(key), spec, store, f"{ident['id']}-{batch_id:012d}", now(), ident["others"])
+        finally:
+            batch.unpersist()
+
+    query = (_with_new_keys(stream.filter(F.col("topic") == spec.topic), spec)
              .writeStream.queryName(f"ingest_{spec.feed}_{uuid.uuid4().hex[:8]}")
+             .outputMode("update")
              .foreachBatch(handle)
              .option("checkpointLocation", checkpoint)
              .trigger(**(trigger or {"availableNow": True}))
              .start())
     ident["id"] = query.id.replace("-", "")
+    others = ~F.col(BATCH_COLUMN).startswith(ident["id"])
+    stored = _read(spark, store.table(spec), table_schema(spec)).filter(others)
+    ident["others"] = None if stored.isEmpty() else others
     started.set()
     return query
 
