@@ -2,9 +2,9 @@
 
 Each job writes its outputs and the next job reads what was written, so a
 later step never recomputes an earlier one and a lost executor costs at most
-the step it was running. Every run writes under its own root, so a failed
-run never leaves an earlier run's outputs half replaced. Row counts are
-gathered with observed metrics during the writes, not by extra passes.
+the step it was running. A job switches its outputs to the new version once all
+of them are written, so a failed run leaves those of the run before. Row counts
+are gathered with observed metrics during the writes, not by extra passes.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,13 +22,14 @@ from shoplens.operators import cleaning, marts, profiles
 from shoplens.plans.warehouse import Warehouse, load_summaries
 from shoplens.sources.files import read_csv, read_parquet, write_csv, write_parquet
 from shoplens.sources.lake import raw_feed
+from shoplens.sources.versions import current, replace
 
 FEED_ORDER = ("weblogs", "transactions", "reviews", "social")
 
 
 @dataclass(frozen=True)
 class BatchLayout:
-    """Folders of one batch run."""
+    """Roots of the datasets that batch runs write, each with its versions (see ``shoplens.sources.versions``)."""
 
     root: str
 
@@ -63,37 +65,44 @@ def clean_feeds(spark: SparkSession, raw_folder: str, layout: BatchLayout,
     ``AS_LANDED`` for JSON lines and the CSV export).
     """
     formats = formats or {}
-    rows = []
+    writes, counts = {}, []
     for feed in feeds:
         raw, raw_obs = _counted(raw_feed(spark, raw_folder, feed, formats.get(feed, "parquet")), f"raw_{feed}")
         clean, clean_obs = _counted(cleaning.CLEANERS[feed](raw), f"clean_{feed}")
-        write_parquet(clean, layout.clean(feed))
-        rows.append((feed, raw_obs.get["rows"], clean_obs.get["rows"]))
+        writes[layout.clean(feed)] = partial(write_parquet, clean)
+        counts.append((feed, raw_obs, clean_obs))
+    replace(spark, writes)
+    rows = [(feed, raw.get["rows"], clean.get["rows"]) for feed, raw, clean in counts]
     return spark.createDataFrame(rows, "feed string, raw_rows bigint, clean_rows bigint")
 
 
 def quarantine_rejects(spark: SparkSession, raw_folder: str, layout: BatchLayout) -> DataFrame:
     """Write every dropped raw row with its reason; (feed, reason, dropped_rows)."""
-    counts = None
-    for feed in FEED_ORDER:
-        path = layout.quarantine(feed)
-        write_parquet(cleaning.rejected_rows(raw_feed(spark, raw_folder, feed), feed), path)
-        part = cleaning.reject_counts(spark.read.parquet(path))
-        counts = part if counts is None else counts.unionByName(part)
-    return counts
+    replace(spark, {layout.quarantine(feed): partial(write_parquet, cleaning.rejected_rows(raw_feed(spark, raw_folder, feed), feed))
+                    for feed in FEED_ORDER})
+    counts = [cleaning.reject_counts(read_parquet(spark, current(spark, layout.quarantine(feed)))) for feed in FEED_ORDER]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def read_clean(spark: SparkSession, layout: BatchLayout, feed: str) -> DataFrame:
-    return read_parquet(spark, layout.clean(feed))
+    return read_parquet(spark, current(spark, layout.clean(feed)))
+
+
+def read_profiles(spark: SparkSession, layout: BatchLayout) -> DataFrame:
+    return read_parquet(spark, current(spark, layout.profiles_parquet))
 
 
 def build_profiles(spark: SparkSession, layout: BatchLayout) -> DataFrame:
     """Profile job over the written clean feeds; writes Parquet and CSV, returns the Parquet."""
     profile = profiles.customer_360(*[read_clean(spark, layout, f) for f in FEED_ORDER])
-    write_parquet(profile, layout.profiles_parquet)
-    written = read_parquet(spark, layout.profiles_parquet)
-    write_csv(written, layout.profiles_csv)
-    return written
+    written = []
+
+    def export(path: str) -> None:
+        write_csv(read_parquet(spark, written[0]), path)
+
+    replace(spark, {layout.profiles_parquet: lambda path: (write_parquet(profile, path), written.append(path)),
+                    layout.profiles_csv: export})
+    return read_profiles(spark, layout)
 
 
 def mart_frames(spark: SparkSession, layout: BatchLayout) -> dict[str, DataFrame]:
@@ -108,17 +117,15 @@ def mart_frames(spark: SparkSession, layout: BatchLayout) -> dict[str, DataFrame
 
 def build_marts(spark: SparkSession, layout: BatchLayout) -> DataFrame:
     """Mart job: write each mart as CSV with a header; (mart, rows)."""
-    rows = []
-    for name, df in mart_frames(spark, layout).items():
-        counted, obs = _counted(df, f"mart_{name}")
-        write_csv(counted, layout.mart(name))
-        rows.append((name, obs.get["rows"]))
+    marts_ = {name: _counted(df, f"mart_{name}") for name, df in mart_frames(spark, layout).items()}
+    replace(spark, {layout.mart(name): partial(write_csv, df) for name, (df, _) in marts_.items()})
+    rows = [(name, obs.get["rows"]) for name, (_, obs) in marts_.items()]
     return spark.createDataFrame(rows, "mart string, rows bigint")
 
 
 def read_mart(spark: SparkSession, layout: BatchLayout, name: str) -> DataFrame:
     """A mart read back from its CSV export, with the mart's declared columns."""
-    return read_csv(spark, layout.mart(name), DataType.fromDDL(MART_SCHEMAS[name]))
+    return read_csv(spark, current(spark, layout.mart(name)), DataType.fromDDL(MART_SCHEMAS[name]))
 
 
 MART_SCHEMAS = {
@@ -141,7 +148,7 @@ MART_TABLES = {
 
 def load_warehouse(spark: SparkSession, layout: BatchLayout, wh: Warehouse) -> DataFrame:
     """Load the profile Parquet and the four mart exports into the warehouse."""
-    summaries = {table: (read_parquet(spark, layout.profiles_parquet) if mart is None
+    summaries = {table: (read_profiles(spark, layout) if mart is None
                          else read_mart(spark, layout, mart))
                  for table, mart in MART_TABLES.items()}
     return load_summaries(spark, wh, summaries)

@@ -7,22 +7,27 @@ and return what they wrote, read back.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from shoplens.functions.scalars import line_total as line_total_expr
 from shoplens.functions.scalars import rating_band as rating_band_expr
-from shoplens.operators import cleaning, marts, profiles, quality, reports
+from shoplens.operators import affinity, cleaning, customers, marts, orders, profiles, quality, reports, visits
 from shoplens.plans import batch as jobs
+from shoplens.plans.erasure import Stored, erase_customer
 from shoplens.plans.warehouse import Warehouse, load_summaries
 from shoplens.schemas import FEEDS, LIVE, SUMMARY_TABLES
 from shoplens.session import new_run_dir
-from shoplens.sources.files import read_csv, read_json, write_single_csv
+from shoplens.sources.files import read_csv, read_json, read_parquet, write_parquet, write_single_csv
 from shoplens.sources.lake import raw_feed, topic_messages
 from shoplens.sources.topics import cut_messages, read_topic_files
+from shoplens.sources.versions import current, replace
 from shoplens.streaming import ingest as live
 from shoplens.streaming.codec import encode
+from shoplens.streaming.history import read_status_log, start_status_log, status_periods
 from shoplens.streaming.landing import read_landed, start_landing
 
 # ---------------------------------------------------------------- cleaning
@@ -272,6 +277,14 @@ BATCH_MESSAGES = 1_000_000
 LEAST_BATCHES = 3
 
 
+def _backlog(spark: SparkSession, folder: str, feed: str, root: str, most: int = BATCH_MESSAGES,
+             least_batches: int = LEAST_BATCHES) -> DataFrame:
+    """All messages of a feed's topic as a stream in broker order, in micro-batches of bounded size."""
+    messages = topic_messages(spark, folder).filter(F.col("topic") == LIVE[feed].topic)
+    cut_messages(messages, f"{root}/messages/{feed}", most, least_batches)
+    return read_topic_files(spark, f"{root}/messages/{feed}", max_files_per_trigger=1)
+
+
 def run_live_ingest(spark: SparkSession, folder: str, feeds: list[str],
                     clock=None, batch_messages: int = BATCH_MESSAGES, least_batches: int = LEAST_BATCHES) -> live.LiveStore:
     """Run the live ingest of the given feeds over every message in the folder, to completion.
@@ -282,9 +295,7 @@ def run_live_ingest(spark: SparkSession, folder: str, feeds: list[str],
     store = live.LiveStore(f"{root}/tables")
     started = []
     for f in feeds:
-        backlog = topic_messages(spark, folder).filter(F.col("topic") == LIVE[f].topic)
-        cut_messages(backlog, f"{root}/messages/{f}", batch_messages, least_batches)
-        stream = read_topic_files(spark, f"{root}/messages/{f}", max_files_per_trigger=1)
+        stream = _backlog(spark, folder, f, root, batch_messages, least_batches)
         started.append(live.start_ingest(stream, LIVE[f], store, f"{root}/checkpoints/{f}", {"availableNow": True}, clock))
     for q in started:
         q.awaitTermination()
@@ -355,12 +366,15 @@ def live_device_traffic(spark: SparkSession, folder: str) -> DataFrame:
     return reports.live_device_traffic(live_weblogs(spark, folder))
 
 
+def _landed(spark: SparkSession, folder: str) -> str:
+    root = new_run_dir(spark, "landing")
+    start_landing(_topic_stream(spark, folder), f"{root}/landed", f"{root}/checkpoint").awaitTermination()
+    return f"{root}/landed"
+
+
 def stream_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Land every raw topic message once by topic and day; the landed rows."""
-    root = new_run_dir(spark, "landing")
-    q = start_landing(_topic_stream(spark, folder), f"{root}/landed", f"{root}/checkpoint")
-    q.awaitTermination()
-    return read_landed(spark, f"{root}/landed")
+    return read_landed(spark, _landed(spark, folder))
 
 
 def publish_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -373,6 +387,66 @@ def publish_messages(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def order_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every status that a live order went through, and the period in which it held."""
+    root, spec = new_run_dir(spark, "status_history"), LIVE["transactions"]
+    start_status_log(_backlog(spark, folder, "transactions", root), spec, f"{root}/log", f"{root}/checkpoint").awaitTermination()
+    return status_periods(read_status_log(spark, f"{root}/log")).withColumnRenamed("key", spec.key)
+
+
+# ---------------------------------------------------------------- customers and products across feeds
+
+
+def web_visits(spark: SparkSession, folder: str, gap: str = "30 minutes") -> DataFrame:
+    """Each customer's hits grouped to visits, the pages they reached and the orders that followed."""
+    return visits.web_visits(clean_weblogs(spark, folder), clean_transactions(spark, folder), gap)
+
+
+def product_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    """For every product the ten products that most of its buyers bought too."""
+    return affinity.product_affinity(clean_transactions(spark, folder))
+
+
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Every buyer scored from 1 to 5 on how recently, how often and how much they bought."""
+    return customers.customer_segments(clean_transactions(spark, folder))
+
+
+def customer_registry(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per customer of any batch or live feed, with spelling variants of the id merged."""
+    store = run_live_ingest(spark, folder, ALL_FEEDS)
+    return customers.customer_registry({f: _clean(spark, folder, f) for f in ALL_FEEDS},
+                                       {f: live.read_live_table(spark, store, LIVE[f]) for f in ALL_FEEDS})
+
+
+def unified_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """One order history from the batch export and the live order table, written as Parquet and read back."""
+    root = new_run_dir(spark, "unified_orders")
+    found = orders.unified_orders(clean_transactions(spark, folder), live_transactions(spark, folder))
+    replace(spark, {f"{root}/orders": partial(write_parquet, found)})
+    return read_parquet(spark, current(spark, f"{root}/orders"))
+
+
+def customer_erasure(spark: SparkSession, folder: str, customer_id: str = "CUST_000317") -> DataFrame:
+    """Store all batch and live datasets, erase one customer from them, and report what was removed."""
+    layout = jobs.BatchLayout(new_run_dir(spark, "customer_erasure"))
+    jobs.clean_feeds(spark, folder, layout)
+    jobs.build_profiles(spark, layout)
+    jobs.quarantine_rejects(spark, folder, layout)
+    return erase_customer(spark, stored_datasets(layout, run_live_ingest(spark, folder, ALL_FEEDS), _landed(spark, folder)), customer_id)
+
+
+def stored_datasets(layout: jobs.BatchLayout, store: live.LiveStore, landed: str) -> dict[str, Stored]:
+    """Where the datasets lie that name customers."""
+    found = {f"clean_{f}": Stored((layout.clean(f),)) for f in jobs.FEED_ORDER}
+    found["customer_360"] = Stored((layout.profiles_parquet,), csv_copy=layout.profiles_csv)
+    found |= {spec.table: Stored((store.table(spec),), (live.BATCH_COLUMN,)) for spec in LIVE.values()}
+    found["stream_landing"] = Stored((landed,), ("topic", "landing_date"), raw=True)
+    found["stream_rejects"] = Stored(tuple(store.rejects(spec) for spec in LIVE.values()), (live.BATCH_COLUMN,), raw=True)
+    found["clean_rejects"] = Stored(tuple(layout.quarantine(f) for f in jobs.FEED_ORDER))
+    return found
+
+
 # ---------------------------------------------------------------- raw file reads
 
 

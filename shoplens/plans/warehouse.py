@@ -11,13 +11,15 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.ranking import share_of_total
 from shoplens.operators import reports
 from shoplens.operators.quality import violations
-from shoplens.schemas import LIVE, SUMMARY_TABLES, WarehouseTable, live_table_columns
+from shoplens.schemas import LIVE, SUMMARY_TABLES, LiveSpec, WarehouseTable, live_table_columns
+from shoplens.session import file_system
+from shoplens.sources.versions import current
 from shoplens.streaming.ingest import BATCH_COLUMN, LiveStore, table_schema
 
 
@@ -49,9 +51,13 @@ def create_tables(spark: SparkSession, wh: Warehouse) -> None:
     for spec in LIVE.values():
         spark.createDataFrame([], table_schema(spec)).write.mode("ignore").parquet(
             live_store(wh).table(spec))
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {wh.name(spec.table)} "
-                  f"({_ddl(live_table_columns(spec))}, `{BATCH_COLUMN}` STRING) USING parquet "
-                  f"PARTITIONED BY (`{BATCH_COLUMN}`) LOCATION '{wh.root}/{spec.table}'")
+        _create_live(spark, wh, spec)
+
+
+def _create_live(spark: SparkSession, wh: Warehouse, spec: LiveSpec) -> None:
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {wh.name(spec.table)} "
+              f"({_ddl(live_table_columns(spec))}, `{BATCH_COLUMN}` STRING) USING parquet "
+              f"PARTITIONED BY (`{BATCH_COLUMN}`) LOCATION '{current(spark, live_store(wh).table(spec))}'")
 
 
 def live_store(wh: Warehouse) -> LiveStore:
@@ -60,8 +66,11 @@ def live_store(wh: Warehouse) -> LiveStore:
 
 
 def refresh_live(spark: SparkSession, wh: Warehouse) -> None:
-    """Make batches written since the last call visible to catalog readers of the live tables."""
+    """Make batches written since the last call, and replaced tables, visible to catalog readers of the live tables."""
     for spec in LIVE.values():
+        # The catalog holds only the location; dropping the entry leaves the files.
+        spark.sql(f"DROP TABLE IF EXISTS {wh.name(spec.table)}")
+        _create_live(spark, wh, spec)
         spark.sql(f"ALTER TABLE {wh.name(spec.table)} RECOVER PARTITIONS")
         spark.catalog.refreshTable(f"{wh.database}.{spec.table}")
 
@@ -89,17 +98,19 @@ def load_summaries(spark: SparkSession, wh: Warehouse, summaries: dict[str, Data
     create_tables(spark, wh)
     rows = []
     for table in SUMMARY_TABLES:
-        df = summaries[table.name].persist()
-        try:
-            source_rows = df.count()
-            broken = violations(df, table).count()
-            if broken == 0:
-                replace_table(spark, wh, df, table)
-                table_rows = source_rows
-            else:
-                table_rows = spark.table(f"{wh.database}.{table.name}").count()
-        finally:
-            df.unpersist()
+        # Written once as it is, so that counting, checking and loading do not compute it again.
+        staged = f"{wh.root}/{table.name}/staged-{uuid.uuid4().hex[:12]}"
+        counted = Observation(f"staged_{uuid.uuid4().hex[:8]}")
+        summaries[table.name].observe(counted, F.count(F.lit(1)).alias("rows")).write.parquet(staged)
+        df, source_rows = spark.read.parquet(staged), counted.get["rows"]
+        broken = violations(df, table).count()
+        if broken == 0:
+            replace_table(spark, wh, df, table)
+            table_rows = source_rows
+        else:
+            table_rows = spark.table(f"{wh.database}.{table.name}").count()
+        fs, path = file_system(spark, staged)
+        fs.delete(path, True)
         rows.append((table.name, source_rows, broken, broken == 0, table_rows))
     return spark.createDataFrame(
         rows, "table_name string, source_rows bigint, violations bigint, loaded boolean, table_rows bigint")

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _fallback: dict[int, str] = {}
 
@@ -39,6 +39,12 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/shoplens/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, which outlives executors."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def file_system(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as it takes it."""
     at = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -56,21 +56,21 @@ def read_parquet(spark: SparkSession, path: str | list[str], schema: T.StructTyp
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace a Parquet dataset."""
-    writer = df.write.mode("overwrite")
+    """Write a Parquet dataset to a new folder; ``versions.replace`` puts it in place of an earlier one."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Replace a CSV export: a header line per file, text that round-trips through read_csv."""
-    (df.write.mode("overwrite").options(**CSV_OPTIONS)
+    """Write a CSV export to a new folder: a header line per file, text that round-trips through read_csv."""
+    (df.write.mode("errorifexists").options(**CSV_OPTIONS)
      .option("timestampNTZFormat", TIMESTAMP_TEXT).csv(path))
 
 
 def write_single_csv(df: DataFrame, path: str, order: list) -> None:
-    """Replace a CSV export with exactly one data file, rows in the given order.
+    """Write a CSV export with exactly one data file, rows in the given order.
 
     For small results only (a mart or report): the whole result is sorted in
     one task so the file holds one header line followed by the rows in order.

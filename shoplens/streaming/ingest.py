@@ -34,6 +34,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.schemas import LiveSpec, live_schema
+from shoplens.sources.versions import current
 from shoplens.streaming.codec import validate
 
 BATCH_COLUMN = "ingest_batch"
@@ -73,7 +74,7 @@ def table_schema(spec: LiveSpec) -> T.StructType:
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(current(spark, path))
 
 
 def ensure_store(spark: SparkSession, store: LiveStore, spec: LiveSpec) -> None:
@@ -100,7 +101,7 @@ def read_counts(spark: SparkSession, store: LiveStore, spec: LiveSpec) -> DataFr
 
 def _replace_partition(df: DataFrame, path: str) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH_COLUMN).parquet(path))
+     .partitionBy(BATCH_COLUMN).parquet(current(df.sparkSession, path)))
 
 
 def _earliest(valid: DataFrame, spec: LiveSpec, *extra: Column) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from shoplens.sources.versions import current
+
 LANDED = T.StructType([
     T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
     T.StructField("timestamp", T.TimestampNTZType()), T.StructField("value", T.StringType()),
@@ -36,5 +38,5 @@ def start_landing(stream: DataFrame, path: str, checkpoint: str,
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
     """Landed messages: topic, partition, offset, timestamp, value, landing_date."""
-    return (spark.read.schema(LANDED).parquet(path)
+    return (spark.read.schema(LANDED).parquet(current(spark, path))
             .select("topic", "partition", "offset", "timestamp", "value", "landing_date"))
