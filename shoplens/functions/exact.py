@@ -70,13 +70,18 @@ def exact_mean(c: str | Column, places: int | None = None, scale_type: str | Non
     """Mean of the non-null values of an integer or decimal column.
 
     With ``places`` the exact quotient is rounded half away from zero; without,
-    it is the exact sum divided once by the count, as a double.
+    it is the exact sum divided once by the count, as a double. With ``scale_type``
+    doubles are taken as decimals of that type, NaN left out; a group with a value
+    beyond the type has a plain mean.
     """
-    value = _col(c) if scale_type is None else _col(c).cast(scale_type)
+    value = _col(c) if scale_type is None else _col(c).try_cast(scale_type)
     if places is None:
         return F.try_divide(F.sum(value).cast("double"), F.count(value))
-    total = F.sum(value) if scale_type else integral(F.sum(value))
-    return rounded_ratio(total, F.count(value), places)
+    if scale_type is None:
+        return rounded_ratio(integral(F.sum(value)), F.count(value), places)
+    number = F.when(~F.isnan(_col(c)), _col(c))
+    beyond = F.count(number) > F.count(value)
+    return F.when(beyond, F.round(F.avg(number), places)).otherwise(rounded_ratio(F.sum(value), F.count(value), places))
 
 
 def percent_of(part: Column, whole: Column, places: int = 2) -> Column:

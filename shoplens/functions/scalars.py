@@ -11,6 +11,9 @@ EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 # The stricter form carried by live messages: 'T' separator only.
 ISO_T_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
+# For most lines, for prices from 10^10 on, and for discounts with many decimals.
+LINE_TYPES = (("decimal(17,7)", "decimal(8,7)"), ("decimal(17,2)", "decimal(8,7)"), ("decimal(8,2)", "decimal(16,16)"))
+
 
 def trim_spaces(col: str | Column) -> Column:
     """Strip leading and trailing space characters; tabs and case are kept."""
@@ -32,16 +35,18 @@ def line_total(quantity: str = "quantity", unit_price: str = "unit_price",
     """quantity * unit_price * (1 - discount_pct), exact in decimals, rounded half up to 2 places.
 
     Each double is taken as its shortest decimal text; NULL when an input is
-    null, NaN or infinite. The decimal types hold prices below 10^10 and both
-    doubles to 7 places, so that the whole product fits 38 digits and is rounded
-    once; inputs outside them are multiplied as doubles.
+    null, NaN or infinite. ``LINE_TYPES`` are the decimal types of price and
+    discount under which the whole product fits 38 digits, so that it is rounded
+    once. Inputs that fit none of them are multiplied as doubles.
     """
     q, price, discount = F.col(quantity), F.col(unit_price), F.col(discount_pct)
-    p, d = price.try_cast("decimal(17,7)"), discount.try_cast("decimal(8,7)")
-    fits = (p.cast("double") == price) & (d.cast("double") == discount)
-    exact = F.round(q.cast("decimal(10,0)") * p * (F.lit(1) - d), 2).cast("double")
+    exact = []
+    for price_type, discount_type in LINE_TYPES:
+        p, d = price.try_cast(price_type), discount.try_cast(discount_type)
+        fits = (p.cast("double") == price) & (d.cast("double") == discount)
+        exact.append(F.when(fits, F.round(q.cast("decimal(10,0)") * p * (F.lit(1) - d), 2).cast("double")))
     finite = (F.abs(price) < float("inf")) & (F.abs(discount) < float("inf"))
-    return F.when(finite, F.when(fits, exact).otherwise(F.round(q * price * (1 - discount), 2)))
+    return F.when(finite, F.coalesce(*exact, F.round(q * price * (1 - discount), 2)))
 
 
 def rating_band(rating: str = "rating") -> Column:

@@ -4,7 +4,8 @@ A message is parsed once into Spark's VARIANT type. Its JSON structure is then
 checked field by field on the JVM: presence of every declared field, the key,
 each value's JSON type (so the text "5" is not an integer), 32-bit range,
 text length and the ISO time layout. The first failed rule names the reason;
-valid messages yield typed columns.
+valid messages yield typed columns. Extra fields are ignored, but an object that
+names any field twice has no single value for it and counts as invalid JSON.
 """
 
 from __future__ import annotations

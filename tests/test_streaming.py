@@ -13,6 +13,7 @@ from shoplens.operators import oracle
 from shoplens.plans import queries
 from shoplens.schemas import LIVE, TOPIC_MESSAGES
 from shoplens.sources.topics import read_topic_files
+from shoplens.streaming import history
 from shoplens.streaming import ingest as live
 from tests.compare import duckdb_rows, same_rows
 
@@ -147,6 +148,7 @@ def test_bad_records_rejected_good_kept(spark, tmp_path):
         _txn(transaction_id="H", extra_field=1),        # extra fields are ignored
         _txn(transaction_id="I", quantity=2**31),       # out of 32-bit range
         "[1, 2]",                                       # not an object
+        _txn(transaction_id="J")[:-1] + ', "x": 1, "x": 2}',  # a repeated field, even an extra one
     ]
     counts = live.insert_batch(_messages(spark, payloads), spec, store, "t-1", dt.datetime(2027, 1, 1))
     rows = {r["transaction_id"]: r for r in live.read_live_table(spark, store, spec).collect()}
@@ -154,9 +156,9 @@ def test_bad_records_rejected_good_kept(spark, tmp_path):
     assert rows["A"]["status"] == "completed"
     assert rows["C"]["status"] is None
     assert rows["A"]["timestamp"] == dt.datetime(2026, 11, 1, 10, 0, 0, 123456)
-    assert counts == {"accepted": 4, "inserted": 3, "rejected": 8}
+    assert counts == {"accepted": 4, "inserted": 3, "rejected": 9}
     rejected = {r["offset"] for r in live.read_rejects(spark, store, spec).collect()}
-    assert rejected == {1, 3, 4, 5, 6, 7, 10, 11}
+    assert rejected == {1, 3, 4, 5, 6, 7, 10, 11, 12}
 
 
 def test_replayed_batch_adds_nothing(spark, tmp_path):
@@ -371,3 +373,44 @@ def test_live_feed_is_the_latest_arrivals(spark, sf001, tmp_path):
     got = [r["transaction_id"] for r in reports.live_feed(table).collect()]
     everything = sorted(table.collect(), key=lambda r: (-r["ingested_at"].timestamp(), r["transaction_id"]))
     assert got == [r["transaction_id"] for r in everything[:10]]
+
+
+def test_backlog_is_replayed_in_order_and_in_bounded_batches(spark, sf001, store, tmp_path):
+    cut = queries.run_live_ingest(spark, sf001, ["transactions"], batch_messages=150, least_batches=2)
+    spec = LIVE["transactions"]
+    counts = live.read_counts(spark, cut, spec).select((F.col("accepted") + F.col("rejected")).alias("n")).collect()
+    assert len(counts) > 5 and all(0 < r["n"] <= 150 for r in counts)
+    got, want = (live.read_live_table(spark, s, spec).drop("ingested_at").collect() for s in (cut, store))
+    assert sorted(map(repr, got)) == sorted(map(repr, want))
+
+
+def test_status_periods_follow_broker_order_however_messages_arrive(spark, tmp_path):
+    """Made-up messages: a status comes back, is sent twice, is null, and one message arrives late."""
+    base = dt.datetime(2026, 11, 1, 12)
+    sent = [("A", "pending", 0), ("A", "pending", 5), ("A", "completed", 70), ("A", "pending", 200), ("B", None, 1), ("B", None, 9),
+            ("B", "pending", 10), ("A", "cancelled", 30), ("C", "x", 3)]
+    rows = [("live-transactions", i % 2, i, base + dt.timedelta(minutes=m), _txn(transaction_id=k, status=s).encode())
+            for i, (k, s, m) in enumerate(sent)]
+    want = {("A", 1, "pending", 0, 30), ("A", 2, "cancelled", 30, 70), ("A", 3, "completed", 70, 200), ("A", 4, "pending", 200, None),
+            ("B", 1, None, 1, 10), ("B", 2, "pending", 10, None), ("C", 1, "x", 3, None)}
+
+    def periods(name):
+        found = history.status_periods(history.read_status_log(spark, f"{tmp_path}/{name}/log")).collect()
+        minute = lambda t: t and (t - base).total_seconds() / 60
+        return {(r["key"], r["version"], r["status"], minute(r["valid_from"]), minute(r["valid_to"])) for r in found}
+
+    def run(name, files):
+        stream = read_topic_files(spark, f"{tmp_path}/{files}", max_files_per_trigger=1)
+        history.start_status_log(stream, LIVE["transactions"], f"{tmp_path}/{name}/log", f"{tmp_path}/{name}/ck").awaitTermination()
+
+    spark.createDataFrame(rows, TOPIC_MESSAGES).coalesce(1).write.parquet(f"{tmp_path}/whole")
+    run("one", "whole")
+    assert periods("one") == want
+    for i in range(0, len(rows), 3):
+        spark.createDataFrame(rows[i:i + 3], TOPIC_MESSAGES).coalesce(1).write.mode("append").parquet(f"{tmp_path}/cut")
+        run("many", "cut")
+        if i == 3:
+            assert ("A", 2, "completed", 70, 200) in periods("many")
+    assert periods("many") == want
+    run("many", "cut")
+    assert periods("many") == want
