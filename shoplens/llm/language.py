@@ -122,9 +122,7 @@ def train(docs: DataFrame, *, per_language: int = 400, longest: int = 20_000) ->
     fifth of them is kept back for the temperature. Without any labelled text the
     model knows no language and predicts ``und``.
     """
-    docs = docs.select("doc_id", "text", "lang")
-    short = docs.where(F.length("text").between(1, longest))
-    sample = class_sample(short, "lang", per_language, most=2000).select("text", "lang").toArrow()
+    sample = class_sample(docs, "lang", per_language, shortest=1, longest=longest, most=2000).select("text", "lang").toArrow()
     idf = inverse_frequencies(docs.where(F.col("lang").isNotNull()))
     languages = sorted(set(sample["lang"].to_pylist()))
     if not languages:

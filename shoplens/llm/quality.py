@@ -110,14 +110,14 @@ def fit(documents: list[np.ndarray], y: np.ndarray, weight: np.ndarray, *, size:
     return {k: v.astype(np.float32) for k, v in w.items()}
 
 
-def train(labelled: DataFrame, *, per_class: int = 2000, longest: int = 12_000) -> Weights | None:
+def train(docs: DataFrame, labels: DataFrame | None = None, *, per_class: int = 2000, longest: int = 12_000) -> Weights | None:
     """Learn from ``text`` and ``quality`` (0 or 1) of at most about ``per_class`` documents of each label.
 
+    ``quality`` is a column of ``docs``, or of ``labels`` by doc_id.
     Texts over ``longest`` characters are not learned from; they are scored whole
     all the same. None if there is no labelled text.
     """
-    short = labelled.select("doc_id", "text", "quality").where(F.length("text") <= longest)
-    sample = class_sample(short, "quality", per_class).select("text", "quality", "weight").toArrow()
+    sample = class_sample(docs, "quality", per_class, longest=longest, labels=labels).select("text", "quality", "weight").toArrow()
     if not len(sample):
         return None
     sample = sample.sort_by([("quality", "ascending"), ("text", "ascending")])

@@ -34,7 +34,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     held_out = fold(F.col("doc_id"), 4) == 2
     labels = _table(spark, folder, "labels").where(~held_out)
-    weights = quality.train(docs.select("doc_id", "text").join(labels.select("doc_id", "quality"), "doc_id"))
+    weights = quality.train(docs, labels)
     scored = docs.select("doc_id", held_out.alias("held_out"), quality.score(F.col("text"), weights).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 
@@ -44,7 +44,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     held_out = fold(F.col("doc_id"), 3) == 1
     labels = _table(spark, folder, "labels").where(~held_out)
-    weights = toxicity.train(docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id"))
+    weights = toxicity.train(docs, labels)
     found = docs.select("doc_id", held_out.alias("held_out"), toxicity.score(F.col("text"), weights).alias("found"))
     return found.select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.7).cast("int").alias("predicted"),
                         F.col("found.spans").alias("spans"))

@@ -110,14 +110,14 @@ def fit(texts: pa.Array, y: np.ndarray, weight: np.ndarray, *, epochs: int = 24,
     return learned
 
 
-def train(labelled: DataFrame, *, per_class: int = 3000, longest: int = 12_000) -> np.ndarray | None:
+def train(docs: DataFrame, labels: DataFrame | None = None, *, per_class: int = 3000, longest: int = 12_000) -> np.ndarray | None:
     """Learn from ``text`` and ``toxic`` (0 or 1) of at most about ``per_class`` documents of each label.
 
+    ``toxic`` is a column of ``docs``, or of ``labels`` by doc_id.
     Texts over ``longest`` characters are not learned from; they are scored whole
     all the same. None if there is no labelled text.
     """
-    short = labelled.select("doc_id", "text", "toxic").where(F.length("text").between(1, longest))
-    sample = class_sample(short, "toxic", per_class).select("text", "toxic", "weight").toArrow()
+    sample = class_sample(docs, "toxic", per_class, shortest=1, longest=longest, labels=labels).select("text", "toxic", "weight").toArrow()
     if not len(sample):
         return None
     sample = sample.sort_by([("toxic", "ascending"), ("text", "ascending")])
