@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.textbytes import slices, span_hashes
+from shoplens.llm.textbytes import gram_codes, slices, span_hashes
 
 WINDOW = 64
 LEVELS = 1024
@@ -78,9 +78,9 @@ def features(data: np.ndarray, offsets: np.ndarray, rank: np.ndarray) -> tuple[n
     """(text number, hash) of the chosen windows, in the order of the texts.
 
     Each run of 64 windows votes for its rarest, the first of equals; windows with 16 votes
-    are chosen. These are few or none in a short text, so in one under 144 bytes every run of
-    6 bytes is a feature too; it still has the chosen windows, to be like longer copies.
-    A text without any feature, but not empty, is one as a whole.
+    are chosen. A short text has few of them or none, so runs of 6 bytes are features too:
+    all of them up to ``SHORT`` bytes, and ever fewer, chosen by their hash, the longer the
+    text. A text without any feature, but not empty, is one as a whole.
     """
     levels = entropy_levels(data)
     chosen = np.zeros(0, np.int64)
@@ -95,10 +95,13 @@ def features(data: np.ndarray, offsets: np.ndarray, rank: np.ndarray) -> tuple[n
         votes = np.bincount(least[whole] & ((1 << 40) - 1), minlength=len(levels))
         chosen = np.flatnonzero(votes >= POPULAR)
     text, sizes = np.searchsorted(offsets, chosen, "right") - 1, np.diff(offsets)
-    pieces = np.where(sizes < SHORT, np.maximum(sizes - PIECE + 1, 0), 0)
-    short = np.repeat(np.arange(len(sizes)), pieces)
-    piece = offsets[short] + np.arange(len(short)) - (np.cumsum(pieces) - pieces)[short]
-    bare = np.flatnonzero((np.bincount(text, minlength=len(sizes)) + pieces == 0) & (sizes > 0))
+    codes = gram_codes(data, PIECE, 30)
+    limit = np.minimum(1, (SHORT / np.maximum(sizes, 1)) ** 2) * (1 << 30)
+    piece = np.flatnonzero(codes < np.repeat(limit, sizes)[:len(codes)])
+    short = np.searchsorted(offsets, piece, "right") - 1
+    inside = piece + PIECE <= offsets[short + 1]
+    piece, short = piece[inside], short[inside]
+    bare = np.flatnonzero((np.bincount(np.concatenate((text, short)), minlength=len(sizes)) == 0) & (sizes > 0))
     starts = np.concatenate((chosen, piece, offsets[bare]))
     ends = np.concatenate((chosen + WINDOW, piece + PIECE, offsets[bare + 1]))
     text = np.concatenate((text, short, bare))
@@ -148,15 +151,26 @@ def fingerprint(text: Column, rarity_counts: np.ndarray) -> Column:
     return digest(text)
 
 
-def likeness(a: Column, b: Column) -> Column:
-    """The likeness of two fingerprints, 0 to 1; a null one counts as empty."""
+def compare(text: Column, rarity_counts: np.ndarray, own: Column, other: Column) -> Column:
+    """A struct of the ``fingerprint`` of a text, and how alike ``own`` is to it (``near``) and to the fingerprint ``other`` (``near_other``).
 
-    @F.arrow_udf("double")
-    def compare(left: pa.Array, right: pa.Array) -> pa.Array:
-        pairs = zip(left.to_pylist(), right.to_pylist())
-        return pa.array([overlap(base64.b64decode(x or ""), base64.b64decode(y or "")) for x, y in pairs], pa.float64())
+    Likeness goes from 0 to 1; a null fingerprint counts as empty.
+    """
+    rank = np.argsort(np.argsort(rarity_counts, kind="stable"), kind="stable")
 
-    return compare(a, b)
+    @F.arrow_udf("struct<fingerprint: string, near: double, near_other: double>")
+    def both(columns: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, owns, others in columns:
+            found, near, apart = [], [], []
+            for digest, a, b in zip(digests(texts, rank), owns, others):
+                a, b = (base64.b64decode(x.as_py() or "") for x in (a, b))
+                found.append(base64.b64encode(digest).decode())
+                near.append(overlap(a, digest))
+                apart.append(overlap(a, b))
+            yield pa.StructArray.from_arrays([pa.array(found, pa.string()), pa.array(near, pa.float64()), pa.array(apart, pa.float64())],
+                                             ["fingerprint", "near", "near_other"])
+
+    return both(text, own, other)
 
 
 def with_following(docs: DataFrame, columns: list[str], *, bucket_bytes: int = 8 << 20, most_buckets: int = 20_000) -> DataFrame:

@@ -107,11 +107,10 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     cut = F.floor(F.col("n_chars") / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - cut), F.substring("following.text", F.lit(1), cut))
     rows = rows.select("doc_id", "n_chars", edited.alias("edited"), "fingerprint", F.col("following.fingerprint").alias("next"))
-    rows = rows.withColumn("edited_fingerprint", fingerprint.fingerprint(F.col("edited"), rare))
+    rows = rows.withColumn("found", fingerprint.compare(F.col("edited"), rare, F.col("fingerprint"), F.col("next")))
     return rows.select(
-        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
-        fingerprint.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        fingerprint.likeness(F.col("fingerprint"), F.col("next")).alias("near_next"))
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", F.col("found.fingerprint").alias("edited_fingerprint"),
+        F.col("found.near").alias("near_edited"), F.col("found.near_other").alias("near_next"))
 
 
 def licence_notices(spark: SparkSession, folder: str) -> DataFrame:

@@ -139,12 +139,11 @@ def test_fingerprints_tell_edits_from_other_texts(spark, texts):
 def test_short_texts_are_like_their_edited_copies():
     draw = random.Random(3)
     rank = np.arange(fingerprint.LEVELS)
-    for size in (20, 50, 78, 100, 143, 150):
-        a, b = sentence(draw, 60)[:size], sentence(draw, 60)[:size]
+    for size in (20, 50, 78, 100, 143, 150, 170, 200, 250, 300, 400, 500):
+        a, b = sentence(draw, 150)[:size], sentence(draw, 150)[:size]
         one, edited, other, longer = fingerprint.digests(pa.array([a, a[:-size // 4] + b[-size // 4:], b, a + "."]), rank)
         assert fingerprint.overlap(one, longer) > 0.8
-        if size < fingerprint.SHORT:
-            assert fingerprint.overlap(one, edited) > 0.4 > fingerprint.overlap(one, other)
+        assert fingerprint.overlap(one, edited) > 0.4 > fingerprint.overlap(one, other)
 
 
 def test_licence_lines(spark):
