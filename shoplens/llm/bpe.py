@@ -11,7 +11,6 @@ from __future__ import annotations
 import base64
 import heapq
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.llm.kept import kept
 from shoplens.llm.pieces import LIMIT, PieceTable
 
 # The split pattern that comes with the rank files.
@@ -139,10 +139,8 @@ def piece_encoder(ranks: Ranks, pattern: str = PATTERN) -> PieceTable:
     return PieceTable(encode)
 
 
-@lru_cache(maxsize=1)
 def _worker_table(shared: Broadcast, pattern: str) -> PieceTable:
-    """The table that a worker keeps from one task to the next."""
-    return piece_encoder(shared.value, pattern)
+    return kept("merges", "pieces", (shared, pattern), lambda: piece_encoder(shared.value, pattern))
 
 
 def text_runs(column: pa.Array, limit: int = BATCH_CHARS) -> Iterator[list[str]]:
@@ -163,11 +161,14 @@ def _ids_of(texts: list[str], table: PieceTable) -> pa.ListArray:
     return pa.ListArray.from_arrays(bounds, pa.array(np.frombuffer(b"".join(encoded), np.int32)))
 
 
-@lru_cache(maxsize=1)
 def _token_bytes(shared: Broadcast) -> np.ndarray:
     """The bytes of each id."""
-    tokens = dict(zip(shared.value.values(), shared.value))
-    return np.array([tokens.get(i, b"") for i in range(max(tokens, default=0) + 1)], object)
+
+    def table() -> np.ndarray:
+        tokens = dict(zip(shared.value.values(), shared.value))
+        return np.array([tokens.get(i, b"") for i in range(max(tokens, default=0) + 1)], object)
+
+    return kept("merges", "tokens", shared, table)
 
 
 def _bytes_of(ids: pa.ListArray, tokens: np.ndarray) -> pa.BinaryArray:

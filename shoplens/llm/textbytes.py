@@ -11,11 +11,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+from shoplens.llm.kept import kept, release_others
+
 SLICE_BYTES = 4 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _BYTE_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
-_powers: dict[str, np.ndarray] = {}
 
 
 def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -33,6 +34,7 @@ def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, end row, bytes, offsets) of runs of whole texts of about ``limit`` bytes."""
+    release_others("text bytes")
     data, at = column_bytes(column)
     first, rows = 0, len(at) - 1
     while first < rows:
@@ -53,14 +55,13 @@ def word_spans(is_word: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
 
 
 def _power_table(name: str, base: np.uint64, size: int) -> np.ndarray:
-    table = _powers.get(name)
-    if table is None or len(table) < size:
-        table = np.full(max(size, SLICE_BYTES + 1), base, np.uint64)
-        table[0] = 1
-        np.multiply.accumulate(table, out=table)
-        if size <= 2 * SLICE_BYTES:
-            _powers[name] = table
-    return table
+    def table(length: int) -> np.ndarray:
+        powers = np.full(length, base, np.uint64)
+        powers[0] = 1
+        return np.multiply.accumulate(powers, out=powers)
+
+    # Only the tables of longer texts than usual are made for one call.
+    return table(size) if size > SLICE_BYTES + 1 else kept("text bytes", name, None, lambda: table(SLICE_BYTES + 1))
 
 
 def mix(x: np.ndarray) -> np.ndarray:

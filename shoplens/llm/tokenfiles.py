@@ -12,7 +12,6 @@ A file is a Parquet dataset with one row for each segment of consecutive documen
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Encoding, Tokenizer
 
 from shoplens.llm.bpe import BATCH_CHARS, text_runs
+from shoplens.llm.kept import kept
 from shoplens.llm.pieces import PieceTable
 
 BLOCK = 64
@@ -76,9 +76,8 @@ def _split(encodings: list[Encoding], line_break: list[int]) -> Iterator[bytes]:
         yield data[start:]
 
 
-@lru_cache(maxsize=1)
-def _worker_table(tokenizer: str) -> PieceTable:
-    """The piece table of a serialised tokenizer, kept by a worker from one task to the next."""
+def _piece_table(tokenizer: str) -> PieceTable:
+    """The piece table of a serialised tokenizer."""
     loaded = Tokenizer.from_str(tokenizer)
     loaded.encode_special_tokens = True
 
@@ -108,7 +107,8 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, *, end_id: int = 0,
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, part, segment = _worker_table(shared.value), TaskContext.get().partitionId(), 0
+        table = kept("token files", "pieces", shared, lambda: _piece_table(shared.value))
+        part, segment = TaskContext.get().partitionId(), 0
         names, encoded, size = [], [], 0
 
         def row() -> pa.RecordBatch:
