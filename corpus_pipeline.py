@@ -35,8 +35,7 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep texts that are more likely good than not, as learned from the labelled ones among them."""
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
-    weights = quality.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    weights = quality.train(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return docs.withColumn("_score", quality.score(F.col("text"), weights)).where(F.col("_score") >= GOOD).drop("_score")
 
 
