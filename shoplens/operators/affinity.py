@@ -39,3 +39,19 @@ def product_affinity(transactions: DataFrame, top: int = 10, part_products: int
             .join(buyers.select(F.col("product_id").alias("also_bought"), F.col("buyers").alias("others")), "also_bought")
             .select("product_id", "position", "also_bought", "buyers_both", confidence.alias("confidence"),
                     (confidence / (F.col("others") / everyone)).alias("lift")))
+
+
+def recommendations(transactions: DataFrame, listed: DataFrame, top: int = 10) -> DataFrame:
+    """Up to ``top`` products for each buyer, from what ``product_affinity`` lists for the products they bought.
+
+    A candidate scores the shared buyers of all listings that name it; ``because_of`` is
+    the bought product with the strongest one. Products the buyer has are left out.
+    """
+    bought = transactions.filter(F.col("product_id").isNotNull()).select("customer_id", "product_id").distinct()
+    own = bought.withColumnRenamed("product_id", "recommended")
+    named = bought.join(listed.select("product_id", F.col("also_bought").alias("recommended"), "buyers_both"), "product_id")
+    scored = named.join(own, ["customer_id", "recommended"], "left_anti").groupBy("customer_id", "recommended").agg(
+        F.sum("buyers_both").alias("score"), F.min(F.struct(-F.col("buyers_both"), "product_id"))["product_id"].alias("because_of"))
+    order = Window.partitionBy("customer_id").orderBy(F.desc("score"), "recommended")
+    return (scored.withColumn("position", F.row_number().over(order)).filter(F.col("position") <= top)
+            .select("customer_id", "position", "recommended", "score", "because_of"))

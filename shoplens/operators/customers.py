@@ -1,13 +1,13 @@
-"""Who the customers are: one register over all feeds, and campaign scores of buyers."""
+"""Who the customers are: one register over all feeds, campaign scores of buyers, and how many come back."""
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.exact import money_total
+from shoplens.functions.exact import TOO_LARGE, money_sum, money_total
 from shoplens.functions.ranking import values_at_ranks
 from shoplens.functions.scalars import parse_event_time
 
@@ -68,3 +68,23 @@ def customer_segments(transactions: DataFrame) -> DataFrame:
         return reduce(lambda a, b: a + b, [a.cast("int") for a in above], F.lit(1))
 
     return buyers.select("*", *[score(measure).alias(name) for name, measure in SCORES.items()])
+
+
+def customer_retention(transactions: DataFrame) -> DataFrame:
+    """How many buyers of each first week ordered again in each later week, and for how much.
+
+    Orders are totalled per customer and week first, so each customer has at most one row
+    for every week of the calendar.
+    """
+    ordered = F.to_date(parse_event_time("order_date"))
+    weekly = (transactions.withColumn("week", F.date_sub(ordered, F.weekday(ordered))).filter(F.col("week").isNotNull())
+              .groupBy("customer_id", "week")
+              .agg(money_sum("total_amount").alias("exact"), F.sum("total_amount").alias("plain"), F.max("total_amount").alias("largest")))
+    cohort = F.min("week").over(Window.partitionBy("customer_id"))
+    revenue = F.when(F.max("largest") >= F.lit(TOO_LARGE), F.sum("plain")).otherwise(F.round(F.sum("exact"), 2).cast("double"))
+    weeks = weekly.withColumn("cohort_week", cohort).groupBy("cohort_week", "week").agg(
+        F.count(F.lit(1)).alias("active_customers"), revenue.alias("revenue"))
+    size = F.max(F.when(F.col("week") == F.col("cohort_week"), F.col("active_customers"))).over(Window.partitionBy("cohort_week"))
+    return weeks.withColumn("cohort_size", size).select(
+        "cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later"), "cohort_size", "active_customers",
+        (F.col("active_customers") / F.col("cohort_size")).alias("retention"), "revenue")

@@ -1,8 +1,8 @@
-"""One order history from the batch export and the live order table."""
+"""Orders across feeds: one history from the batch export and the live table, and reviews held against orders."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.scalars import parse_event_time
@@ -22,3 +22,21 @@ def unified_orders(batch: DataFrame, live: DataFrame) -> DataFrame:
     added = clean_transactions(live).withColumnRenamed("timestamp", "order_time").join(
         batch.select("transaction_id"), "transaction_id", "left_anti")
     return lines.select(F.lit("batch").alias("source"), *COLUMNS).unionByName(added.select(F.lit("live").alias("source"), *COLUMNS))
+
+
+def review_purchase_check(reviews: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Each review with its buyer's latest order of the product until then, and whether the verified flag agrees.
+
+    Orders and reviews of a customer and product are put in one order of time, so a review
+    takes the last order before it without meeting all others.
+    """
+    key = ["customer_id", "product_id"]
+    bought = (transactions.select(*key, parse_event_time("order_date").alias("time")).dropna().distinct()
+              .withColumn("bought", F.col("time")))
+    rows = reviews.select("review_id", *key, "verified_purchase", parse_event_time("review_date").alias("time"), F.lit(True).alias("review"))
+    order = Window.partitionBy(*key).orderBy(F.col("time").asc_nulls_first(), F.col("review").asc_nulls_first())
+    last = F.last("bought", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    known = F.col("product_id").isNotNull() & F.col("time").isNotNull()
+    return rows.unionByName(bought, allowMissingColumns=True).withColumn("bought_at", last).filter("review").select(
+        "review_id", *key, "verified_purchase", F.col("time").alias("reviewed_at"), "bought_at",
+        F.when(known, F.col("verified_purchase") == F.col("bought_at").isNotNull()).alias("flag_agrees"))

@@ -407,6 +407,22 @@ def product_affinity(spark: SparkSession, folder: str) -> DataFrame:
     return affinity.product_affinity(clean_transactions(spark, folder))
 
 
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to ten products for every buyer that other buyers of their products bought too."""
+    bought = clean_transactions(spark, folder)
+    return affinity.recommendations(bought, affinity.product_affinity(bought))
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Of the buyers of each first week, how many ordered again in each later week, and for how much."""
+    return customers.customer_retention(clean_transactions(spark, folder))
+
+
+def review_purchase_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Each review's verified-purchase flag against the orders placed until then."""
+    return orders.review_purchase_check(clean_reviews(spark, folder), clean_transactions(spark, folder))
+
+
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Every buyer scored from 1 to 5 on how recently, how often and how much they bought."""
     return customers.customer_segments(clean_transactions(spark, folder))
