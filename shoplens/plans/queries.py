@@ -15,7 +15,7 @@ from pyspark.sql.types import DataType
 
 from shoplens.functions.scalars import line_total as line_total_expr
 from shoplens.functions.scalars import rating_band as rating_band_expr
-from shoplens.operators import affinity, cleaning, customers, marts, orders, profiles, quality, reports, visits
+from shoplens.operators import affinity, catalog, cleaning, customers, marts, orders, profiles, quality, reports, visits
 from shoplens.plans import batch as jobs
 from shoplens.plans.erasure import Stored, erase_customer
 from shoplens.plans.warehouse import Warehouse, load_summaries
@@ -443,6 +443,13 @@ def unified_orders(spark: SparkSession, folder: str) -> DataFrame:
     return read_parquet(spark, current(spark, f"{root}/orders"))
 
 
+def product_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """One catalogue of every product ordered or reviewed, with its name, category and latest price."""
+    store = run_live_ingest(spark, folder, ["transactions", "reviews"])
+    return catalog.product_catalog(clean_transactions(spark, folder), clean_reviews(spark, folder),
+                                   live.read_live_table(spark, store, LIVE["transactions"]), live.read_live_table(spark, store, LIVE["reviews"]))
+
+
 def customer_erasure(spark: SparkSession, folder: str, customer_id: str = "CUST_000317") -> DataFrame:
     """Store all batch and live datasets, erase one customer from them, and report what was removed."""
     layout = jobs.BatchLayout(new_run_dir(spark, "customer_erasure"))
