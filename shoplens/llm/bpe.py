@@ -1,9 +1,10 @@
 """Byte-level BPE encoding and decoding by replaying the merges over a whole vocabulary of words.
 
-Words are not merged one by one. An index from each pair of neighbouring tokens to
-the places where it stands serves all distinct words of a batch at once: merges are
+Words are not merged one by one. An index from pairs of neighbouring tokens to the
+places where they stand serves all distinct words of a batch at once: merges are
 applied in rank order, each to all its places, and only the touched neighbours are
-indexed anew.
+indexed anew. Most words are short; for them the index has one entry for a span of
+ranks, so that whole arrays of places are merged together.
 """
 
 from __future__ import annotations
@@ -25,7 +26,10 @@ from shoplens.llm.pieces import LIMIT, PieceTable
 # The split pattern that comes with the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BATCH_CHARS = 1_000_000
-MERGED_AT_ONCE = 20_000
+MERGED_AT_ONCE = 50_000
+# Words of up to so many bytes are merged by spans of ranks, each span twice as wide as the one before.
+SHORT = 64
+FIRST_SPAN = 512
 NONE = 1 << 40
 Ranks = dict[bytes, int]
 
@@ -51,15 +55,69 @@ class Merges:
                     self.pairs[left << 32 | right] = rank
             if len(token) == 2:
                 self.first[token[0], token[1]] = rank
+        made = np.array(sorted(self.pairs.items()), np.int64).reshape(-1, 2)
+        self.keys, self.made = np.append(made[:, 0], np.iinfo(np.int64).max), np.append(made[:, 1], NONE)
+        widths = FIRST_SPAN << np.arange(max(1, (max(ranks.values(), default=0) // FIRST_SPAN + 1).bit_length()))
+        self.spans = np.cumsum(widths)
 
     def replay(self, words: list[bytes]) -> list[bytes]:
         """The ids of each distinct word as 32-bit bytes, as if each were merged alone, lowest rank and leftmost place first."""
-        whole = [self.ranks.get(w) for w in words]
-        long = [w for w, known in zip(words, whole) if known is None and w]
-        ends = np.cumsum([len(w) for w in long], dtype=np.int64)
-        merged = iter(self._merge(b"".join(long), ends) if long else ())
-        return [next(merged) if known is None and w else b"" if known is None else known.to_bytes(4, "little")
-                for w, known in zip(words, whole)]
+        found = [b"" if not w else None if (known := self.ranks.get(w)) is None else known.to_bytes(4, "little") for w in words]
+        open_words = [i for i, ids in enumerate(found) if ids is None]
+        short = [i for i in open_words if len(words[i]) <= SHORT]
+        long = [i for i in open_words if len(words[i]) > SHORT]
+        for some, merge in ((short, self._merge_spans), (long, self._merge)):
+            if some:
+                ends = np.cumsum([len(words[i]) for i in some], dtype=np.int64)
+                for i, ids in zip(some, merge(b"".join([words[i] for i in some]), ends)):
+                    found[i] = ids
+        return found
+
+    def _rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        key = left << 32 | right
+        at = np.searchsorted(self.keys, key)
+        return np.where(self.keys[at] == key, self.made[at], NONE)
+
+    def _merge_spans(self, data: bytes, ends: np.ndarray) -> Iterator[bytes]:
+        """Merges all words together, one span of ranks after the other; in each word the lowest rank goes first."""
+        codes = np.frombuffer(data, np.uint8)
+        size, starts = len(codes), np.concatenate(([0], ends[:-1]))
+        # One place more stands for what lies outside a word; it pairs with nothing.
+        ids = np.append(self.bytes[codes], 0xFFFFFFFF)
+        word = np.repeat(np.arange(len(ends)), ends - starts)
+        ahead, behind = np.arange(1, size + 2), np.arange(-1, size)
+        ahead[ends - 1], behind[starts] = size, size
+        now = np.concatenate((self.first[codes[:-1], codes[1:]], [NONE, NONE]))
+        now[ends - 1] = NONE
+        places: list[list[np.ndarray]] = [[] for _ in self.spans]
+
+        def index(at: np.ndarray, first: int) -> None:
+            span = np.maximum(np.searchsorted(self.spans, now[at], "right"), first)
+            for i in range(first, len(places)):
+                places[i].append(at[span == i])
+
+        index(np.arange(size), 0)
+        for span, end in enumerate(self.spans):
+            while places[span]:
+                at = np.sort(np.concatenate(places[span]))
+                places[span] = []
+                at = at[now[at] < end]
+                if not len(at):
+                    break
+                # Of each word the leftmost place of its lowest rank; the others wait, since the merge may make a lower pair.
+                begin = np.flatnonzero(np.diff(word[at], prepend=-1))
+                left = np.minimum.reduceat(now[at] << 32 | at, begin) & 0xFFFFFFFF
+                places[span].append(at)
+                right = ahead[left]
+                ids[left], ids[right], now[right] = now[left], -1, NONE
+                ahead[left] = after = ahead[right]
+                behind[after] = left
+                before = behind[left]
+                now[left] = self._rank_of(ids[left], ids[after])
+                now[before] = self._rank_of(ids[before], ids[left])
+                now[size] = NONE
+                index(np.concatenate((left, before)), span)
+        return _split_ids(ids[:-1], word, len(ends))
 
     def _merge(self, data: bytes, ends: np.ndarray) -> Iterator[bytes]:
         codes = np.frombuffer(data, np.uint8)
@@ -114,11 +172,15 @@ class Merges:
                     waiting.add(word[left])
             for left in again:
                 index(left, rank)
-        left_over = np.array(ids)
-        kept = left_over >= 0
-        bounds = 4 * np.concatenate(([0], np.cumsum(np.bincount(owner[kept], minlength=len(ends)))))
-        joined = left_over[kept].astype("<u4").tobytes()
-        return (joined[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()))
+        return _split_ids(np.array(ids), owner, len(ends))
+
+
+def _split_ids(ids: np.ndarray, owner: np.ndarray, words: int) -> Iterator[bytes]:
+    """The ids left over in each word, as 32-bit bytes."""
+    left_over = ids >= 0
+    bounds = 4 * np.concatenate(([0], np.cumsum(np.bincount(owner[left_over], minlength=words))))
+    joined = ids[left_over].astype("<u4").tobytes()
+    return (joined[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()))
 
 
 def piece_encoder(ranks: Ranks, pattern: str = PATTERN) -> PieceTable:

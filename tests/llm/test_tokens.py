@@ -46,6 +46,14 @@ def test_merge_replay_where_a_later_merge_makes_an_earlier_pair():
     assert [np.frombuffer(i, "<u4").tolist() for i in ids] == [library.encode_ordinary(w) for w in words]
 
 
+def test_merge_replay_of_words_about_as_long_as_short_ones_may_be(ranks):
+    library = tiktoken.Encoding("own", pat_str=r"\S+", mergeable_ranks=ranks, special_tokens={})
+    draw = random.Random(3)
+    words = ["".join(draw.choice(alphabet) for _ in range(n)) for n in range(1, bpe.SHORT + 9) for alphabet in ("ab", "etaoin", "=-", "1é語")]
+    ids = bpe.Merges(ranks).replay([w.encode() for w in ["", *words]])
+    assert ids[0] == b"" and [np.frombuffer(i, "<u4").tolist() for i in ids[1:]] == [library.encode_ordinary(w) for w in words]
+
+
 def test_piece_table_forgets_without_changing_results():
     table = PieceTable(lambda texts: (t.encode() for t in texts), limit=3)
     texts = [f"a b{i} c  d" if i % 3 else f"a b{i} c" for i in range(20)]
