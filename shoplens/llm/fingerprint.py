@@ -199,5 +199,7 @@ def with_following(docs: DataFrame, columns: list[str], *, bucket_bytes: int = 8
                                F.struct(F.col("_also").alias("to"), F.lit(True).alias("tail")))).alias("_copy")
     dealt = docs.join(F.broadcast(sent), "_order", "left").select("*", copies).where("_copy.to is not null")
     order = Window.partitionBy("_copy.to").orderBy("_copy.tail", F.desc("_order"), F.xxhash64("text"))
-    return dealt.withColumn("following", F.lead(F.struct(*columns)).over(order)).where("not _copy.tail").drop(
+    # Column by column: a struct of them would be made before the shuffle and move every text twice.
+    following = F.struct(*[F.lead(c).over(order).alias(c) for c in columns])
+    return dealt.withColumn("following", following).where("not _copy.tail").drop(
         "_order", "_bucket", "_also", "_copy")
