@@ -144,9 +144,8 @@ def fingerprint(text: Column, rarity_counts: np.ndarray) -> Column:
     rank = np.argsort(np.argsort(rarity_counts, kind="stable"), kind="stable")
 
     @F.arrow_udf("string")
-    def digest(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for column in columns:
-            yield pa.array([base64.b64encode(d).decode() for d in digests(column, rank)], pa.string())
+    def digest(column: pa.Array) -> pa.Array:
+        return pa.array([base64.b64encode(d).decode() for d in digests(column, rank)], pa.string())
 
     return digest(text)
 
@@ -180,18 +179,19 @@ def with_following(docs: DataFrame, columns: list[str], *, bucket_bytes: int = 8
     end of the range before it, so that no task sees more than its range. Rows with the
     same id follow each other in the order of their text's hash; rows without one come last.
     """
-    docs = docs.withColumn("_order", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))))
+    place = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = int(min(most_buckets, max(1, total // bucket_bytes)))
     shares = [i / buckets for i in range(1, buckets)]
-    cuts = docs.agg(F.percentile_approx("_order", shares, 10 * buckets)).first()[0] if shares else []
+    cuts = docs.agg(F.percentile_approx(place, shares, 10 * buckets)).first()[0] if shares else []
     cuts = np.unique(np.array(cuts or [], np.int64))
 
     @F.arrow_udf("int")
     def bucket(order: pa.Array) -> pa.Array:
         return pa.array((len(cuts) - np.searchsorted(cuts, order.to_numpy())).astype(np.int32))
 
-    docs = docs.withColumn("_bucket", bucket("_order"))
+    # Not from a column made before, so that one Python worker does this and the caller's own functions on texts.
+    docs = docs.withColumns({"_order": place, "_bucket": bucket(place)})
     tops = docs.groupBy("_bucket").agg(F.max("_order").alias("_order")).orderBy("_bucket").collect()
     before = [(top, tops[i - 1][0]) for i, (_, top) in enumerate(tops)]
     sent = docs.sparkSession.createDataFrame(before, "_order long, _also int")
