@@ -1,11 +1,12 @@
 """Near-duplicate documents by the Jaccard similarity of their word n-grams, exactly.
 
 1. Each text becomes a set of hashed n-grams; equal sets are one from then on.
-2. Two similar sets must share some of their leading n-grams, where n-grams that many
-   texts have come last. Sets that share enough of them form candidate groups.
+2. Two similar sets must share some of their leading n-grams, where the rarest of the
+   corpus come first: in a large corpus most n-grams recur in texts that have little else
+   in common. Sets that share enough leading n-grams form candidate groups.
 3. A signature tree over each group finds the links. Groups too large for one task are
-   first compared with one member each; only sets not linked to it meet the whole group,
-   in bounded blocks.
+   first compared with a few members each; only sets that these do not join to the others
+   meet the whole group, in bounded blocks.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import components
@@ -23,61 +24,76 @@ from shoplens.llm.shingles import shingle_sets
 from shoplens.llm.sigtree import spanning_links
 from shoplens.llm.textbytes import mix
 
-COMMON = 32
-MOST_COMMON = 1 << 20
+PLACE_BITS = 22
+PART_PLACES = 1 << 16
 BLOCK = 64
 GROUP = 1000
 SURE = 1 << 40
 Batches = Iterator[pa.RecordBatch]
 
 
-def _leading(size: int, percent: int) -> int:
-    """How many leading n-grams a set must show to share one with any similar set."""
-    return size - -(-percent * size // 100) + 1
+def gram_counts(docs: DataFrame, words: int) -> np.ndarray:
+    """About how often n-grams occur, by the first ``PLACE_BITS`` bits of their hash.
 
-
-def common_grams(docs: DataFrame, words: int) -> np.ndarray:
-    """N-grams that many texts have, sorted. They only set the order, so results do not depend on them."""
+    N-grams with the same first bits are counted together, and counts end at 65,535. They
+    only set the order of n-grams, so results do not depend on them.
+    """
 
     def count(batches: Batches) -> Batches:
+        counts = np.zeros(1 << PLACE_BITS, np.uint8)
+        for batch in batches:
+            for _, _, grams in shingle_sets(batch.column(0), words):
+                place, n = np.unique(grams >> np.uint64(64 - PLACE_BITS), return_counts=True)
+                counts[place] = np.minimum(counts[place] + n, 255)
+        yield table({part: n for part, n in enumerate(counts.reshape(-1, PART_PLACES)) if n.any()})
+
+    def total(batches: Batches) -> Batches:
+        sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            grams = np.concatenate([g for _, _, g in shingle_sets(batch.column(0), words)] or [np.zeros(0, np.uint64)])
-            gram, n = np.unique(grams, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(gram[n > 2].view(np.int64)), pa.array(n[n > 2])], ["gram", "n"])
+            for part, n in zip(*[c.to_pylist() for c in batch.columns]):
+                sums[part] = np.frombuffer(n, np.uint8) + sums.get(part, np.zeros(PART_PLACES, np.uint32))
+        yield table({part: np.minimum(n, 65535).astype(np.uint16) for part, n in sums.items()})
+
+    def table(parts: dict[int, np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(list(parts), pa.int64()), pa.array([n.tobytes() for n in parts.values()], pa.binary())], ["part", "n"])
 
-    counts = docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    top = counts.where(F.col("n") >= COMMON).orderBy(F.desc("n"), "gram").limit(MOST_COMMON)
-    return np.sort(top.select("gram").toArrow()["gram"].to_numpy().view(np.uint64))
+    found = np.zeros(((1 << PLACE_BITS) // PART_PLACES, PART_PLACES), np.uint16)
+    parts = docs.select("text").mapInArrow(count, "part long, n binary").repartition("part").mapInArrow(total, "part long, n binary")
+    for part, n in parts.toLocalIterator():
+        found[part] = np.frombuffer(n, np.uint16)
+    return found.ravel()
 
 
 def token_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """(doc_id, text_hash, size, set_id, leading): set_id is a 64-bit hash of the whole set, null for an empty one."""
-    common = docs.sparkSession.sparkContext.broadcast(common_grams(docs, words))
+    """(doc_id, text_hash, size, set_id, leading, usual): set_id is a 64-bit hash of the whole set, null for an empty one.
+
+    ``leading`` has the rarest n-grams of the set, as many as it must show to share one with any similar set.
+    ``usual`` is how often these occur on average.
+    """
+    counts = docs.sparkSession.sparkContext.broadcast(gram_counts(docs, words))
 
     def convert(batches: Batches) -> Batches:
         for batch in batches:
             for first, bounds, grams in shingle_sets(batch.column(1), words):
-                late = np.zeros(len(grams), bool)
-                if len(common.value):
-                    at = np.minimum(np.searchsorted(common.value, grams), len(common.value) - 1)
-                    late = common.value[at] == grams
                 sums = np.concatenate(([np.uint64(0)], np.cumsum(mix(grams))))
                 sizes = np.diff(bounds)
                 ids = mix(sums[bounds[1:]] - sums[bounds[:-1]] + sizes.astype(np.uint64)).view(np.int64)
-                lead = []
-                for a, b in zip(bounds[:-1], bounds[1:]):
-                    k = _leading(b - a, percent) if b > a else 0
-                    own, last = grams[a:b], late[a:b]
-                    lead.append(np.concatenate((own[~last][:k], own[last]))[:k] if last[:].any() else own[:k])
-                ends = np.concatenate(([0], np.cumsum([len(x) for x in lead]))).astype(np.int32)
+                owner = np.repeat(np.arange(len(sizes)), sizes)
+                rarity = counts.value[grams >> np.uint64(64 - PLACE_BITS)]
+                # Equally rare n-grams stay in the order of their hashes.
+                order = np.argsort((owner << 16) | rarity, kind="stable")
+                shown = np.where(sizes > 0, sizes - -(-percent * sizes // 100) + 1, 0)
+                lead = order[np.arange(len(grams)) - bounds[owner] < shown[owner]]
+                usual = np.bincount(owner[lead], rarity[lead], len(sizes)) / np.maximum(shown, 1)
+                ends = np.concatenate(([0], np.cumsum(shown))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(first, len(sizes)), batch.column(2).slice(first, len(sizes)), pa.array(sizes), pa.array(ids, mask=sizes == 0),
-                    pa.ListArray.from_arrays(ends, pa.array(np.concatenate(lead).view(np.int64)))],
-                    ["doc_id", "text_hash", "size", "set_id", "leading"])
+                    pa.ListArray.from_arrays(ends, pa.array(grams[lead].view(np.int64))), pa.array(usual)],
+                    ["doc_id", "text_hash", "size", "set_id", "leading", "usual"])
 
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
     return docs.select(doc_id, "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
-        convert, "doc_id long, text_hash long, size long, set_id long, leading array<long>")
+        convert, "doc_id long, text_hash long, size long, set_id long, leading array<long>, usual double")
 
 
 def _pairs(gram: np.ndarray, owner: np.ndarray, size: np.ndarray, percent: int) -> np.ndarray:
@@ -200,11 +216,12 @@ def similar_texts(docs: DataFrame, *, words: int = 5, percent: int = 80, broadca
     """``similar_documents`` with the ``text_hash`` of each row, which tells different texts with the same doc_id apart."""
     sets = saved(token_sets(docs, words, percent))
     distinct = sets.where("set_id is not null").groupBy("set_id").agg(
-        F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_hash"))).alias("first"), F.any_value("size").alias("size"), F.any_value("leading").alias("leading"))
+        F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_hash"))).alias("first"), F.any_value("size").alias("size"), F.any_value("leading").alias("leading"),
+        F.any_value("usual").alias("usual"))
     groups = components(candidate_pairs(distinct, percent))
     sizes = groups.groupBy("root").agg(F.count("*").alias("members"))
     members = groups.join(sizes, "root").join(
-        distinct.select("set_id", "first.doc_id", "first.text_hash"), F.col("node") == F.col("set_id")).drop("node")
+        distinct.select("set_id", "first.doc_id", "first.text_hash", "usual"), F.col("node") == F.col("set_id")).drop("node")
     members = saved(members)
     # Few documents have a candidate; while their ids are few enough, the texts need not be shuffled to find them.
     chosen = F.broadcast(members) if members.count() <= broadcast_rows else members
@@ -223,14 +240,26 @@ def similar_texts(docs: DataFrame, *, words: int = 5, percent: int = 80, broadca
 
 
 def _large_groups(rows: DataFrame, percent: int) -> DataFrame:
-    """Links in groups of more than ``GROUP`` sets; every set meets one hub, and what is left over meets all."""
-    rows = saved(rows)
+    """Links in groups of more than ``GROUP`` sets; every set meets some hubs, and what they leave apart meets all.
+
+    The sets that hubs join need no links among each other, so only sets outside the largest
+    such part of their group are left. Hubs are the sets with the most usual n-grams: edited
+    copies are close to the original, which has none of their edits, but two of them differ
+    by the edits of both.
+    """
     part = F.pmod(F.xxhash64("set_id"), F.ceil(F.col("members") / GROUP)).cast("int")
-    hub = F.col("set_id") == F.col("root")
+    rows = saved(rows)
+    place = F.row_number().over(Window.partitionBy("root").orderBy(F.desc("usual"), "set_id"))
+    hubs = rows.select("root", "set_id", "usual").withColumn("place", place).where(F.col("place") <= max(1, GROUP // 32))
+    rows = rows.join(F.broadcast(hubs.select("set_id", F.lit(True).alias("hub"))), "set_id", "left").na.fill(False, ["hub"])
+    hub = F.col("hub")
     parts = F.when(hub, F.sequence(F.lit(0), F.ceil(F.col("members") / GROUP).cast("int") - 1)).otherwise(F.array(part))
     first = saved(_links(rows.withColumn("part", F.explode(parts)).select(
         F.struct("root", F.lit(0), "part").alias("key"), hub.alias("asked"), "set_id", "grams"), percent))
-    left = rows.where(~hub).join(first.select(F.col("b").alias("set_id")), "set_id", "left_anti")
+    joined = components(first).select(F.col("node").alias("set_id"), F.col("root").alias("joined"))
+    joined = rows.select("root", "set_id").join(joined, "set_id")
+    largest = joined.groupBy("root", "joined").agg(F.count("*").alias("n")).groupBy("root").agg(F.max(F.struct("n", "joined"))["joined"].alias("joined"))
+    left = rows.join(joined.join(largest, ["root", "joined"]).select("set_id"), "set_id", "left_anti")
     counts = left.groupBy("root").agg(F.ceil(F.count("*") * 2 / GROUP).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64(F.lit("block"), "set_id"), F.col("blocks")).cast("int")
     asked = left.join(counts, "root").select("root", block.alias("block"), "members", "set_id", "grams")

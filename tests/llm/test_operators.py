@@ -61,6 +61,30 @@ def test_similar_documents_lose_no_link(spark, texts, monkeypatch, words, percen
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == brute_components(texts, words, percent)
 
 
+def test_texts_that_share_common_phrases_only_are_no_candidates(spark):
+    draw = random.Random(5)
+    phrases = [" ".join(f"p{i}w{j}" for j in range(8)) for i in range(40)]
+    texts = [" ".join(draw.sample(phrases, 10) + [f"own{i}x{j}" for j in range(30)]) for i in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = similar.token_sets(docs, 4, 85)
+    assert sets.count() == 200 and similar.candidate_pairs(sets, 85).count() == 0
+
+
+def test_large_groups_of_edited_copies_are_not_compared_in_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(similar, "GROUP", 100)
+    read, links = [], similar._links
+    monkeypatch.setattr(similar, "_links", lambda rows, percent: read.append(rows.count()) or links(rows, percent))
+    draw, texts = random.Random(6), []
+    for i in range(600):
+        words = [f"w{j}" for j in range(200)]
+        for at in draw.sample(range(200), 3 if i else 0):
+            words[at] = f"edit{i}"
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.component_id for r in similar.similar_documents(docs, words=4, percent=85).collect()} == {0}
+    assert sum(read) < 3 * len(texts)
+
+
 def test_signature_tree_finds_the_links_of_all_pairs():
     import numpy as np
     draw = np.random.default_rng(2)
