@@ -281,8 +281,8 @@ def _backlog(spark: SparkSession, folder: str, feed: str, root: str, most: int =
              least_batches: int = LEAST_BATCHES) -> DataFrame:
     """All messages of a feed's topic as a stream in broker order, in micro-batches of bounded size."""
     messages = topic_messages(spark, folder).filter(F.col("topic") == LIVE[feed].topic)
-    cut_messages(messages, f"{root}/messages/{feed}", most, least_batches)
-    return read_topic_files(spark, f"{root}/messages/{feed}", max_files_per_trigger=1)
+    files = cut_messages(messages, f"{root}/messages/{feed}", most, least_batches)
+    return read_topic_files(spark, f"{root}/messages/{feed}", max_files_per_trigger=files)
 
 
 def run_live_ingest(spark: SparkSession, folder: str, feeds: list[str],

@@ -16,6 +16,8 @@ from shoplens.schemas import TOPIC_MESSAGES
 from shoplens.session import file_system
 
 BROKER_COLUMNS = [f.name for f in TOPIC_MESSAGES.fields]
+# More messages of a micro-batch than this are dealt to several files.
+FILE_MESSAGES = 50_000
 
 
 def read_topic_files(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
@@ -31,22 +33,26 @@ def read_topic_files(spark: SparkSession, folder: str, file_glob: str = "*.parqu
     return reader.parquet(folder)
 
 
-def cut_messages(messages: DataFrame, folder: str, most: int, least_files: int = 1) -> None:
-    """Write kept messages to a new folder, to be replayed by ``read_topic_files`` one file per micro-batch.
+def cut_messages(messages: DataFrame, folder: str, most: int, least_batches: int = 1, file_messages: int = FILE_MESSAGES) -> int:
+    """Write kept messages to a new folder, to be replayed by ``read_topic_files``; how many files make a micro-batch.
 
-    Files hold up to ``most`` messages each and follow each other in broker order: by
-    time, then partition, then offset. A file stream takes files by their time stamps,
-    so these are set in that order once all files are written.
+    A micro-batch has up to ``most`` messages, in several files if it has more than
+    ``file_messages``, as each file is read by one task. Files follow each other in broker
+    order: by time, then partition, then offset. A file stream takes files by their time
+    stamps, so these are set in that order once all files are written.
     """
     spark, order = messages.sparkSession, ("timestamp", "partition", "offset")
-    files = max(least_files, -(-messages.count() // most))
-    (messages.repartitionByRange(files, *order).sortWithinPartitions(*order)
-     .write.option("maxRecordsPerFile", most).parquet(folder))
+    count = messages.count()
+    batches = max(least_batches, -(-count // most))
+    files = min(most, max(1, -(-count // (batches * file_messages))))
+    (messages.repartitionByRange(batches * files, *order).sortWithinPartitions(*order)
+     .write.option("maxRecordsPerFile", most // files).parquet(folder))
     fs, path = file_system(spark, folder)
     names = sorted(f.getPath().toString() for f in fs.listStatus(path) if f.getPath().getName().endswith(".parquet"))
     last = int(time.time())
     for age, name in enumerate(reversed(names)):
         fs.setTimes(file_system(spark, name)[1], 1000 * (last - age), -1)
+    return files
 
 
 def read_kafka(spark: SparkSession, bootstrap_servers: str, topics: list[str],

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shoplens.operators import oracle
 from shoplens.plans import queries
 from shoplens.schemas import LIVE, TOPIC_MESSAGES
-from shoplens.sources.topics import read_topic_files
+from shoplens.sources.topics import cut_messages, read_topic_files
 from shoplens.streaming import history
 from shoplens.streaming import ingest as live
 from tests.compare import duckdb_rows, same_rows
@@ -384,6 +384,17 @@ def test_backlog_is_replayed_in_order_and_in_bounded_batches(spark, sf001, store
     assert sorted(map(repr, got)) == sorted(map(repr, want))
 
 
+def test_a_large_micro_batch_is_read_from_several_files_in_broker_order(spark, sf001, tmp_path):
+    messages = spark.read.parquet(f"{sf001}/topic_messages.parquet")
+    files = cut_messages(messages, f"{tmp_path}/cut", 600, file_messages=200)
+    assert files == 3
+    order, path = ("timestamp", "partition", "offset"), f"{tmp_path}/cut"
+    cut = spark.read.parquet(path).withColumn("file", F.col("_metadata.file_modification_time"))
+    spans = cut.groupBy("file").agg(F.count("*").alias("n"), F.min(F.struct(*order)).alias("a"), F.max(F.struct(*order)).alias("b")).orderBy("file").collect()
+    assert sum(s["n"] for s in spans) == messages.count() and all(s["n"] <= 200 for s in spans)
+    assert all(one["b"] < two["a"] for one, two in zip(spans, spans[1:]))
+
+
 def test_status_periods_follow_broker_order_however_messages_arrive(spark, tmp_path):
     """Made-up messages: a status comes back, is sent twice, is null, and one message arrives late."""
     base = dt.datetime(2026, 11, 1, 12)
