@@ -27,9 +27,8 @@ def _json_type(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
-def _type_ok(f: Field, value: Column) -> Column:
-    """True when a present, non-null value has the field's JSON type."""
-    kind = _json_type(value)
+def _type_ok(f: Field, value: Column, kind: Column) -> Column:
+    """True when a present, non-null value of JSON type ``kind`` has the field's type."""
     if f.kind in ("string", "timestamp"):
         return kind == "STRING"
     if f.kind == "int":
@@ -55,6 +54,16 @@ def _typed(f: Field, value: Column) -> Column:
     raise ValueError(f"unknown field kind {f.kind}")
 
 
+def _once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """``rows`` with a column that is computed once per row.
+
+    A filter takes the whole expression of each plain column it names below that column,
+    once for every mention, and would parse a message dozens of times. It stays above what
+    ``explode`` yields.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def validate(messages: DataFrame, spec: LiveSpec) -> DataFrame:
     """Check each message against the topic's rules.
 
@@ -64,27 +73,29 @@ def validate(messages: DataFrame, spec: LiveSpec) -> DataFrame:
     NULL for invalid messages.
     """
     doc = F.col("_doc")
-    base = messages.select(
+    base = _once(messages.select(
         "topic", "partition", "offset",
         F.col("timestamp").alias("broker_timestamp"),
         F.col("value").cast("string").alias("value"),
         F.is_valid_utf8(F.col("value")).alias("_utf8"),
-    ).withColumn("_doc", F.when(F.col("_utf8"), F.try_parse_json(F.col("value"))))
+    ), "_doc", F.when(F.col("_utf8"), F.try_parse_json(F.col("value"))))
 
-    values = {f.name: _field(doc, f.name) for f in spec.fields}
+    base = _once(base, "_values", F.struct(*[_field(doc, f.name).alias(f.name) for f in spec.fields]))
+    values = {f.name: F.col("_values")[f.name] for f in spec.fields}
+    base = _once(base, "_types", F.struct(*[_json_type(values[f.name]).alias(f.name) for f in spec.fields]))
+    types = {f.name: F.col("_types")[f.name] for f in spec.fields}
     rules: list[tuple[Column, str]] = [
         (F.coalesce(~F.col("_utf8"), F.lit(True)), "invalid utf-8"),
         (doc.isNull(), "invalid json"),
         (~_json_type(doc).startswith("OBJECT"), "not a json object"),
     ]
     rules += [(values[f.name].isNull(), f"missing field {f.name}") for f in spec.fields]
-    key = values[spec.key]
-    rules.append((_json_type(key) == "VOID", f"null key {spec.key}"))
+    rules.append((types[spec.key] == "VOID", f"null key {spec.key}"))
     for f in spec.fields:
         v = values[f.name]
         if f.kind == "timestamp":
             continue
-        rules.append(((_json_type(v) != "VOID") & ~_type_ok(f, v), f"wrong type {f.name}"))
+        rules.append(((types[f.name] != "VOID") & ~_type_ok(f, v, types[f.name]), f"wrong type {f.name}"))
     for f in spec.fields:
         if f.kind == "string" and f.max_len is not None:
             text = F.variant_get(values[f.name], "$", "string")
@@ -92,10 +103,10 @@ def validate(messages: DataFrame, spec: LiveSpec) -> DataFrame:
     for f in spec.fields:
         if f.kind == "timestamp":
             v = values[f.name]
-            rules.append(((_json_type(v) != "STRING") | _typed(f, v).isNull(), f"bad timestamp {f.name}"))
+            rules.append(((types[f.name] != "STRING") | _typed(f, v).isNull(), f"bad timestamp {f.name}"))
 
     reason = F.coalesce(*[F.when(cond, F.lit(text)) for cond, text in rules])
-    checked = base.withColumn("reason", reason)
+    checked = _once(base, "reason", reason)
     typed = [F.when(F.col("reason").isNull(), _typed(f, values[f.name])).alias(f.name) for f in spec.fields]
     return checked.select(*MESSAGE_COLUMNS, "reason", *typed)
 

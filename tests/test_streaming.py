@@ -356,6 +356,14 @@ def test_validation_matches_a_python_checker(spark, feed):
                     assert got == given
 
 
+def test_a_message_is_parsed_once_however_its_columns_are_filtered(spark):
+    from shoplens.streaming.codec import validate
+
+    checked = validate(_messages(spark, [_txn()]), LIVE["transactions"]).filter("reason IS NULL AND quantity > 1")
+    assert checked.count() == 1
+    assert checked._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
+
+
 def test_live_feed_is_the_latest_arrivals(spark, sf001, tmp_path):
     from shoplens.operators import reports
 
