@@ -2,41 +2,80 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-PART_PRODUCTS = 1000
+from shoplens.session import saved
+
+# The purchases, each a customer and a product, among which one task looks for partners.
+PART_PRODUCTS = 8_000_000
+# Products are dealt to this many groups, each with a task of its own.
+GROUPS = 32
+
+
+def _partners(table: pa.Table, top: int) -> pa.Table:
+    """The ``top`` partners of each product in ``own``, by shared buyers, then number.
+
+    Each row has one buyer: which products of a group they bought, and their ``basket``.
+    """
+    own, basket = (table[name].combine_chunks() for name in ("own", "basket"))
+    numbers, bought = np.unique(basket.flatten().to_numpy(), return_inverse=True)
+    ends = np.cumsum(basket.value_lengths().to_numpy())
+    baskets = np.split(bought, ends[:-1])
+    products = own.flatten().to_numpy()
+    order = np.argsort(products, kind="stable")
+    buyers = np.repeat(np.arange(len(own)), own.value_lengths().to_numpy())[order]
+    products, starts = np.unique(products[order], return_index=True)
+    found = []
+    for product, rows in zip(products, np.split(buyers, starts[1:])):
+        if len(rows) < 2:
+            continue
+        seen = np.concatenate([baskets[row] for row in rows])
+        if len(seen) < len(numbers) // 8:
+            partners, both = np.unique(seen, return_counts=True)
+        else:
+            both = np.bincount(seen)
+            partners = np.flatnonzero(both)
+            both = both[partners]
+        kept = (both > 1) & (numbers[partners] != product)
+        # One value that is higher for more shared buyers, then for a lower number.
+        rank = both[kept] * len(numbers) + (len(numbers) - 1 - partners[kept])
+        if len(rank) > top:
+            rank = np.partition(rank, -top)[-top:]
+        both, back = np.divmod(rank, len(numbers))
+        found.append((np.full(len(rank), product), numbers[len(numbers) - 1 - back], both))
+    columns = [np.concatenate(column) for column in zip(*found)] or [np.empty(0, np.int64)] * 3
+    return pa.table(dict(zip(("number", "partner", "buyers_both"), columns)))
 
 
 def product_affinity(transactions: DataFrame, top: int = 10, part_products: int = PART_PRODUCTS) -> DataFrame:
     """For each product the ``top`` products that most of its buyers bought too, two buyers at least.
 
-    Products with a single buyer can have no partner and are left out before pairs are
-    made. The products of a customer with more than ``part_products`` of them are dealt to
-    parts, and each two parts are paired in a task of their own. Pairs are counted once
-    for both directions, and combined before they are shuffled.
+    Pairs of products grow with the square of what a customer bought, so they are counted
+    where they arise and never shuffled. A task has a group of products with the baskets
+    of their buyers, and counts the partners of one product at a time. If there are more
+    than ``part_products`` purchases, baskets are cut by product into parts of about that
+    many in all, and the best partners of all parts are compared.
     """
     bought = transactions.filter(F.col("product_id").isNotNull()).select("customer_id", "product_id").distinct()
     everyone = bought.select(F.count_distinct("customer_id")).scalar()
-    buyers = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
-    shared = bought.join(buyers.filter("buyers > 1").select("product_id"), "product_id", "left_semi")
-    parts = (shared.groupBy("customer_id").agg(F.count(F.lit(1)).alias("products")).filter("products > 1")
-             .select("customer_id", F.ceil(F.col("products") / part_products).cast("int").alias("parts")))
-    own = F.pmod(F.xxhash64("product_id"), "parts").cast("int")
-    rows = shared.join(parts, "customer_id").withColumn("own", own)
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    left = rows.select("customer_id", F.col("own").alias("a"), other.alias("b"), F.col("product_id").alias("one"))
-    right = rows.select("customer_id", F.col("own").alias("b"), other.alias("a"), F.col("product_id").alias("two"))
-    pairs = (left.join(right, ["customer_id", "a", "b"]).filter("one < two")
-             .groupBy("one", "two").agg(F.count(F.lit(1)).alias("buyers_both")).filter("buyers_both > 1"))
-    both_ways = F.explode(F.array(F.struct(F.col("one").alias("product_id"), F.col("two").alias("also_bought")),
-                                  F.struct(F.col("two").alias("product_id"), F.col("one").alias("also_bought"))))
-    order = Window.partitionBy("product_id").orderBy(F.desc("buyers_both"), "also_bought")
-    best = (pairs.select(both_ways.alias("pair"), "buyers_both").select("pair.*", "buyers_both")
-            .withColumn("position", F.row_number().over(order)).filter(F.col("position") <= top))
+    # Numbers follow the order of the ids, and are kept so that they stay the same in every use.
+    buyers = saved(bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
+                   .repartitionByRange("product_id").sortWithinPartitions("product_id").withColumn("number", F.monotonically_increasing_id()))
+    several = buyers.filter("buyers > 1")
+    parts = max(1, -(-(several.agg(F.sum("buyers")).first()[0] or 0) // part_products))
+    rows = bought.join(several, "product_id").select("customer_id", "number")
+    own = rows.groupBy("customer_id", F.pmod(F.hash("number"), F.lit(GROUPS)).alias("group")).agg(F.collect_list("number").alias("own"))
+    baskets = rows.groupBy("customer_id", F.pmod(F.xxhash64("number"), F.lit(parts)).alias("part")).agg(F.collect_list("number").alias("basket"))
+    pairs = (own.join(baskets, "customer_id").filter("size(own) > 1 OR size(basket) > 1 OR own[0] != basket[0]")
+             .groupBy("group", "part").applyInArrow(lambda table: _partners(table, top), "number long, partner long, buyers_both long"))
+    order = Window.partitionBy("number").orderBy(F.desc("buyers_both"), "partner")
+    best = pairs.withColumn("position", F.row_number().over(order)).filter(F.col("position") <= top)
+    others = buyers.select(F.col("number").alias("partner"), F.col("product_id").alias("also_bought"), F.col("buyers").alias("others"))
     confidence = F.col("buyers_both") / F.col("buyers")
-    return (best.join(buyers, "product_id")
-            .join(buyers.select(F.col("product_id").alias("also_bought"), F.col("buyers").alias("others")), "also_bought")
+    return (best.join(buyers, "number").join(others, "partner")
             .select("product_id", "position", "also_bought", "buyers_both", confidence.alias("confidence"),
                     (confidence / (F.col("others") / everyone)).alias("lift")))
 

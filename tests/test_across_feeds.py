@@ -59,6 +59,14 @@ def test_affinity_equals_counting_every_pair(spark, part):
     assert {(r[0], r[1]): tuple(r[2:]) for r in got} == want and len(got) == len(want)
 
 
+def test_pairs_of_products_are_counted_inside_tasks(spark):
+    rows = [(f"T{i}", c, f"P{i:03}", "Books", 1, 1.0, None) for c in ("a", "b") for i in range(300)]
+    found = affinity.product_affinity(txn(spark, rows))
+    assert found.count() == 3000 and {r["buyers_both"] for r in found.collect()} == {2}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapGroupsInArrow" in plan
+
+
 def test_values_at_ranks_and_scores_with_ties_and_nulls(spark):
     draw = random.Random(2)
     rows = [(i, draw.choice([None, 1.5, 2.5, 7.0, float(i)]), draw.choice([None, None, 3])) for i in range(203)]
