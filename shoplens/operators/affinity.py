@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,6 +53,11 @@ def _partners(table: pa.Table, top: int) -> pa.Table:
     return pa.table(dict(zip(("number", "partner", "buyers_both"), columns)))
 
 
+def _numbered(products: DataFrame) -> DataFrame:
+    """``products`` with a ``number`` that follows the order of their ids, kept so that it stays the same in every use."""
+    return saved(products.repartitionByRange("product_id").sortWithinPartitions("product_id").withColumn("number", F.monotonically_increasing_id()))
+
+
 def product_affinity(transactions: DataFrame, top: int = 10, part_products: int = PART_PRODUCTS) -> DataFrame:
     """For each product the ``top`` products that most of its buyers bought too, two buyers at least.
 
@@ -61,9 +69,7 @@ def product_affinity(transactions: DataFrame, top: int = 10, part_products: int
     """
     bought = transactions.filter(F.col("product_id").isNotNull()).select("customer_id", "product_id").distinct()
     everyone = bought.select(F.count_distinct("customer_id")).scalar()
-    # Numbers follow the order of the ids, and are kept so that they stay the same in every use.
-    buyers = saved(bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
-                   .repartitionByRange("product_id").sortWithinPartitions("product_id").withColumn("number", F.monotonically_increasing_id()))
+    buyers = _numbered(bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers")))
     several = buyers.filter("buyers > 1")
     parts = max(1, -(-(several.agg(F.sum("buyers")).first()[0] or 0) // part_products))
     rows = bought.join(several, "product_id").select("customer_id", "number")
@@ -80,17 +86,67 @@ def product_affinity(transactions: DataFrame, top: int = 10, part_products: int
                     (confidence / (F.col("others") / everyone)).alias("lift")))
 
 
+def _best_candidates(table: pa.Table, top: int) -> pa.Table:
+    """Up to ``top`` candidates for each customer, by score, then number.
+
+    Each row has one purchase: a customer, a product ``number``, and its listed ``partners`` with the buyers they share.
+    """
+    names = table["customer_id"].combine_chunks().dictionary_encode()
+    own, partners, shared = (table[name].combine_chunks() for name in ("number", "partners", "buyers_both"))
+    buyer, own, listed = names.indices.to_numpy(), own.to_numpy(), partners.value_lengths().to_numpy()
+    # What the customer has is a candidate too, ahead of all listings that name it, and goes with them.
+    customer = np.concatenate((buyer, np.repeat(buyer, listed)))
+    candidate = np.concatenate((own, partners.flatten().to_numpy()))
+    because = np.concatenate((own, np.repeat(own, listed)))
+    both = np.concatenate((np.zeros(len(own), np.int64), shared.flatten().to_numpy()))
+    has = np.arange(len(both)) < len(own)
+    order = np.lexsort((because, -both, ~has, candidate, customer))
+    customer, candidate, because, both, has = (column[order] for column in (customer, candidate, because, both, has))
+    first = np.flatnonzero(np.concatenate(([True], (customer[1:] != customer[:-1]) | (candidate[1:] != candidate[:-1]))))
+    score = np.add.reduceat(both, first)[~has[first]]
+    first = first[~has[first]]
+    order = np.lexsort((candidate[first], -score, customer[first]))
+    first, score = first[order], score[order]
+    position = np.arange(len(first)) - np.searchsorted(customer[first], customer[first]) + 1
+    kept = position <= top
+    first = first[kept]
+    return pa.table({"customer_id": names.dictionary.take(pa.array(customer[first])), "position": pa.array(position[kept], pa.int32()),
+                     "candidate": candidate[first], "score": score[kept], "because": because[first]})
+
+
 def recommendations(transactions: DataFrame, listed: DataFrame, top: int = 10) -> DataFrame:
     """Up to ``top`` products for each buyer, from what ``product_affinity`` lists for the products they bought.
 
     A candidate scores the shared buyers of all listings that name it; ``because_of`` is
-    the bought product with the strongest one. Products the buyer has are left out.
+    the bought product with the strongest one. Products the buyer has are left out. A
+    purchase is shuffled with its product's whole listing, and candidates are only told
+    apart where all purchases of a customer meet.
     """
-    bought = transactions.filter(F.col("product_id").isNotNull()).select("customer_id", "product_id").distinct()
-    own = bought.withColumnRenamed("product_id", "recommended")
-    named = bought.join(listed.select("product_id", F.col("also_bought").alias("recommended"), "buyers_both"), "product_id")
-    scored = named.join(own, ["customer_id", "recommended"], "left_anti").groupBy("customer_id", "recommended").agg(
-        F.sum("buyers_both").alias("score"), F.min(F.struct(-F.col("buyers_both"), "product_id"))["product_id"].alias("because_of"))
-    order = Window.partitionBy("customer_id").orderBy(F.desc("score"), "recommended")
-    return (scored.withColumn("position", F.row_number().over(order)).filter(F.col("position") <= top)
-            .select("customer_id", "position", "recommended", "score", "because_of"))
+    listed = saved(listed.select("product_id", "also_bought", "buyers_both"))
+    products = _numbered(listed.select("product_id").union(listed.select("also_bought")).distinct())
+    partners = products.select(F.col("product_id").alias("also_bought"), F.col("number").alias("partner"))
+    listings = listed.join(partners, "also_bought").groupBy("product_id").agg(F.collect_list(F.struct("partner", "buyers_both")).alias("listing"))
+    listings = products.join(listings, "product_id", "left").select(
+        "product_id", "number", *[F.coalesce(F.col("listing")[field], F.array().cast("array<long>")).alias(name)
+                                  for field, name in (("partner", "partners"), ("buyers_both", "buyers_both"))])
+    bought = transactions.select("customer_id", "product_id").distinct()
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in filter(len, batches):
+            names = batch["customer_id"]
+            # The last customer may go on in the next batch.
+            last = pc.index(names, names[-1]).as_py()
+            if last or held and held[0]["customer_id"][0] != names[-1]:
+                yield from _best_candidates(pa.Table.from_batches([*held, batch.slice(0, last)]), top).to_batches()
+                held = []
+            held.append(batch.slice(last))
+        if held:
+            yield from _best_candidates(pa.Table.from_batches(held), top).to_batches()
+
+    found = (bought.join(listings, "product_id").select("customer_id", "number", "partners", "buyers_both")
+             .repartition("customer_id").sortWithinPartitions("customer_id")
+             .mapInArrow(best, "customer_id string, position int, candidate long, score long, because long"))
+    recommended, because = (products.select(F.col("number").alias(number), F.col("product_id").alias(name))
+                            for number, name in (("candidate", "recommended"), ("because", "because_of")))
+    return found.join(recommended, "candidate").join(because, "because").select("customer_id", "position", "recommended", "score", "because_of")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import random
+import re
 
 import pytest
 
@@ -67,6 +68,33 @@ def test_pairs_of_products_are_counted_inside_tasks(spark):
     assert "FlatMapGroupsInArrow" in plan
 
 
+@pytest.mark.parametrize("batch_rows", [10_000, 3])
+def test_recommendations_equal_scoring_every_candidate(spark, batch_rows):
+    draw = random.Random(8)
+    bought = sorted({(f"c{i % 23}", f"P{min(draw.randrange(60), draw.randrange(60)):02}") for i in range(200)} | {("", "P01"), ("none", "alone")})
+    listed = sorted({(f"P{i:02}", f"P{draw.randrange(60):02}") for i in range(59) for _ in range(12)})
+    listed = [(p, o, draw.randrange(2, 6)) for p, o in listed if p != o]
+    scores = {}
+    for c, p in bought:
+        for _, o, n in filter(lambda row: row[0] == p, listed):
+            if (c, o) not in bought:
+                scores.setdefault(c, {}).setdefault(o, []).append((-n, p))
+    want = {}
+    for c, found in scores.items():
+        for i, (n, o) in enumerate(sorted((sum(n for n, _ in named), o) for o, named in found.items())[:10]):
+            want[c, i + 1] = (o, -n, min(found[o])[1])
+    lines = txn(spark, [(f"T{i}", c, p, "Books", 1, 1.0, None) for i, (c, p) in enumerate([*bought, *bought[:20], ("c1", None)])])
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    try:
+        found = affinity.recommendations(lines, spark.createDataFrame(listed, "product_id string, also_bought string, buyers_both long"))
+        got = found.collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert {(r[0], r[1]): tuple(r[2:]) for r in got} == want and len(got) == len(want)
+    # Ten candidates a purchase are not shuffled one by one.
+    assert not re.search(r"hashpartitioning\(customer_id#\d+, recommended#", found._jdf.queryExecution().executedPlan().toString())
+
+
 def test_values_at_ranks_and_scores_with_ties_and_nulls(spark):
     draw = random.Random(2)
     rows = [(i, draw.choice([None, 1.5, 2.5, 7.0, float(i)]), draw.choice([None, None, 3])) for i in range(203)]
