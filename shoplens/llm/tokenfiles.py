@@ -11,7 +11,7 @@ A file is a Parquet dataset with one row for each segment of consecutive documen
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,7 @@ from shoplens.llm.pieces import PieceTable
 
 BLOCK = 64
 SEGMENT_IDS = 1 << 20
+ENCODED_AT_ONCE = 16
 SEGMENT = ("part int, segment long, n_ids long, doc_ids array<long>, doc_sizes array<long>, "
            "chunks array<binary>, goes_on array<binary>, ranks array<binary>")
 Levels = list[tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -66,7 +67,13 @@ def read(levels: Levels, start: int, end: int) -> np.ndarray:
     return ids
 
 
-def _split(encodings: list[Encoding], line_break: list[int]) -> Iterator[bytes]:
+def _encodings(tokenizer: Tokenizer, texts: list[str]) -> Iterator[Encoding]:
+    """The encoding of each text; they take far more memory than the ids in them, so only a few exist at a time."""
+    for i in range(0, len(texts), ENCODED_AT_ONCE):
+        yield from tokenizer.encode_batch_fast(texts[i:i + ENCODED_AT_ONCE], add_special_tokens=False)
+
+
+def _split(encodings: Iterable[Encoding], line_break: list[int]) -> Iterator[bytes]:
     for encoding in encodings:
         ids = np.array(encoding.ids, "<u4")
         data, start = ids.tobytes(), 0
@@ -88,8 +95,8 @@ def _piece_table(tokenizer: str) -> PieceTable:
         joined = [len(line_break) == 1 and "\n" not in t and t.strip() == t.removeprefix(" ") != "" for t in texts]
         words = [t for t, j in zip(texts, joined) if j]
         lists = ["\n".join(words[i:i + 4000]) for i in range(0, len(words), 4000)]
-        many = iter(_split(loaded.encode_batch_fast(lists, add_special_tokens=False), line_break))
-        alone = iter(loaded.encode_batch_fast([t for t, j in zip(texts, joined) if not j], add_special_tokens=False))
+        many = _split(_encodings(loaded, lists), line_break)
+        alone = _encodings(loaded, [t for t, j in zip(texts, joined) if not j])
         return (next(many) if j else np.array(next(alone).ids, "<u4").tobytes() for j in joined)
 
     return PieceTable(encode)

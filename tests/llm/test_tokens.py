@@ -84,3 +84,16 @@ def test_token_files_keep_every_document_in_order(spark, tmp_path):
         assert (rows[doc_id].start, np.frombuffer(rows[doc_id].ids, "<u4").tolist()) == (start, ids)
         start += len(ids)
 
+
+
+def test_few_encodings_exist_at_a_time():
+    class Counting:
+        most = 0
+
+        def encode_batch_fast(self, texts, add_special_tokens):
+            self.most = max(self.most, len(texts))
+            return texts
+
+    tokenizer, texts = Counting(), [str(i) for i in range(1000)]
+    assert list(tokenfiles._encodings(tokenizer, texts)) == texts
+    assert tokenizer.most == tokenfiles.ENCODED_AT_ONCE < 100
