@@ -165,13 +165,23 @@ def insert_batch(batch: DataFrame, spec: LiveSpec, store: LiveStore, batch_tag:
         checked.unpersist()
 
 
+def _shared(checked: DataFrame) -> DataFrame:
+    """Checked messages in one shuffle that all who read them share, so that a micro-batch is checked once.
+
+    Spark shares a shuffle only between equal plans. Each row therefore travels as a whole,
+    where no reader's choice of columns and rows can reach below the shuffle.
+    """
+    whole = checked.select("partition", "offset", F.array(F.struct("*")).alias("_row")).repartition("partition", "offset")
+    return whole.select(F.explode_outer("_row").alias("_row")).select("_row.*")
+
+
 def _with_new_keys(messages: DataFrame, spec: LiveSpec) -> DataFrame:
     """Every checked message of a stream, and one row ``r`` for each key that its micro-batch is the first to bring.
 
     All messages of a micro-batch have the same current time, which Spark also restores
     when it repeats a batch.
     """
-    checked = validate(messages, spec)
+    checked = _shared(validate(messages, spec))
     valid = F.col("reason").isNull()
     seen = checked.filter(valid).withColumn("_seen", F.current_timestamp())
     new = (_earliest(seen, spec, F.min("_seen").alias("_first"), F.max("_seen").alias("_last"))

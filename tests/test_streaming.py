@@ -364,6 +364,16 @@ def test_a_message_is_parsed_once_however_its_columns_are_filtered(spark):
     assert checked._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
 
 
+def test_a_micro_batch_is_checked_once_for_keys_and_rejects(spark, sf0001, tmp_path, capsys):
+    stream = read_topic_files(spark, sf0001, file_glob="topic_messages.parquet")
+    query = live.start_ingest(stream, LIVE["transactions"], live.LiveStore(str(tmp_path / "tables")), str(tmp_path / "ck"))
+    query.awaitTermination()
+    capsys.readouterr()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan parquet") == 1 and plan.count("ReusedExchange") == 1
+
+
 def test_live_feed_is_the_latest_arrivals(spark, sf001, tmp_path):
     from shoplens.operators import reports
 
