@@ -4,7 +4,8 @@ A message is parsed once into Spark's VARIANT type. Its JSON structure is then
 checked field by field on the JVM: presence of every declared field, the key,
 each value's JSON type (so the text "5" is not an integer), 32-bit range,
 text length and the ISO time layout. The first failed rule names the reason;
-valid messages yield typed columns. Extra fields are ignored, but an object that
+valid messages yield typed columns. The values themselves come from one typed
+read of the text, since taking each out of the VARIANT costs far more. Extra fields are ignored, but an object that
 names any field twice has no single value for it and counts as invalid JSON.
 """
 
@@ -27,12 +28,16 @@ def _json_type(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
+# What the typed read takes each kind of field for. Integers are read as 64 bits, so that the 32-bit range can be checked.
+_READ_AS = {"string": "string", "timestamp": "string", "int": "bigint", "number": "double", "boolean": "boolean"}
+
+
 def _type_ok(f: Field, value: Column, kind: Column) -> Column:
-    """True when a present, non-null value of JSON type ``kind`` has the field's type."""
+    """True when a present, non-null ``value`` of JSON type ``kind`` has the field's type."""
     if f.kind in ("string", "timestamp"):
         return kind == "STRING"
     if f.kind == "int":
-        return (kind == "BIGINT") & F.try_variant_get(value, "$", "int").isNotNull()
+        return (kind == "BIGINT") & value.between(-2**31, 2**31 - 1)
     if f.kind == "number":
         return kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
     if f.kind == "boolean":
@@ -41,17 +46,11 @@ def _type_ok(f: Field, value: Column, kind: Column) -> Column:
 
 
 def _typed(f: Field, value: Column) -> Column:
-    if f.kind == "string":
-        return F.variant_get(value, "$", "string")
     if f.kind == "int":
-        return F.try_variant_get(value, "$", "int")
+        return value.cast("int")
     if f.kind == "number":
-        return F.try_variant_get(value, "$", "double")
-    if f.kind == "boolean":
-        return F.variant_get(value, "$", "boolean")
-    if f.kind == "timestamp":
-        return parse_event_time(F.variant_get(value, "$", "string"), ISO_T_PATTERN)
-    raise ValueError(f"unknown field kind {f.kind}")
+        return value + F.lit(0.0)  # stores -0.0 as 0.0
+    return parse_event_time(value, ISO_T_PATTERN) if f.kind == "timestamp" else value
 
 
 def _once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -80,30 +79,29 @@ def validate(messages: DataFrame, spec: LiveSpec) -> DataFrame:
         F.is_valid_utf8(F.col("value")).alias("_utf8"),
     ), "_doc", F.when(F.col("_utf8"), F.try_parse_json(F.col("value"))))
 
-    base = _once(base, "_values", F.struct(*[_field(doc, f.name).alias(f.name) for f in spec.fields]))
-    values = {f.name: F.col("_values")[f.name] for f in spec.fields}
-    base = _once(base, "_types", F.struct(*[_json_type(values[f.name]).alias(f.name) for f in spec.fields]))
+    kinds = F.struct(*[_json_type(_field(doc, f.name)).alias(f.name) for f in spec.fields])
+    base = _once(base, "_types", kinds)
     types = {f.name: F.col("_types")[f.name] for f in spec.fields}
+    read = F.from_json(F.col("value"), ", ".join(f"`{f.name}` {_READ_AS[f.kind]}" for f in spec.fields))
+    base = _once(base, "_values", F.when(doc.isNotNull(), read))
+    values = {f.name: F.col("_values")[f.name] for f in spec.fields}
     rules: list[tuple[Column, str]] = [
         (F.coalesce(~F.col("_utf8"), F.lit(True)), "invalid utf-8"),
         (doc.isNull(), "invalid json"),
-        (~_json_type(doc).startswith("OBJECT"), "not a json object"),
+        (types[spec.key].isNull() & ~_json_type(doc).startswith("OBJECT"), "not a json object"),
     ]
-    rules += [(values[f.name].isNull(), f"missing field {f.name}") for f in spec.fields]
+    rules += [(types[f.name].isNull(), f"missing field {f.name}") for f in spec.fields]
     rules.append((types[spec.key] == "VOID", f"null key {spec.key}"))
     for f in spec.fields:
-        v = values[f.name]
-        if f.kind == "timestamp":
-            continue
-        rules.append(((types[f.name] != "VOID") & ~_type_ok(f, v, types[f.name]), f"wrong type {f.name}"))
+        if f.kind != "timestamp":
+            right = _type_ok(f, values[f.name], types[f.name])
+            rules.append(((types[f.name] != "VOID") & ~right, f"wrong type {f.name}"))
     for f in spec.fields:
         if f.kind == "string" and f.max_len is not None:
-            text = F.variant_get(values[f.name], "$", "string")
-            rules.append((F.coalesce(F.length(text) > f.max_len, F.lit(False)), f"too long {f.name}"))
+            rules.append((F.coalesce(F.length(values[f.name]) > f.max_len, F.lit(False)), f"too long {f.name}"))
     for f in spec.fields:
         if f.kind == "timestamp":
-            v = values[f.name]
-            rules.append(((types[f.name] != "STRING") | _typed(f, v).isNull(), f"bad timestamp {f.name}"))
+            rules.append(((types[f.name] != "STRING") | _typed(f, values[f.name]).isNull(), f"bad timestamp {f.name}"))
 
     reason = F.coalesce(*[F.when(cond, F.lit(text)) for cond, text in rules])
     checked = _once(base, "reason", reason)
